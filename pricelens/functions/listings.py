@@ -49,7 +49,7 @@ def card_group(store: Column, name: Column, cid: Column) -> Column:
 
 
 def map_category(raw: Column) -> Column:
-    m = F.create_map(*[F.lit(x) for kv in RAW_TO_API_CATEGORIES.items() for x in kv])
+    m = F.create_map(*[F.lit(x) for kv in RAW_TO_API_CATEGORY.items() for x in kv])
     return F.coalesce(m[F.lower(F.trim(raw))], F.lit(DEFAULT_API_CATEGORY))
 
 
