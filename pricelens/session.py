@@ -47,3 +47,31 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED_FLAG = "spark.pricelens.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``pricelens`` importable in executor Python workers.
+
+    Jobs with pandas UDFs or ``applyInPandas`` run package code on
+    executors.  When the package is not installed there, a zip of it is
+    added with ``addPyFile`` once per session.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="pricelens-pkg-")
+    zpath = os.path.join(out_dir, "pricelens.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("pricelens", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(zpath)
+    spark.conf.set(_SHIPPED_FLAG, "true")
