@@ -75,3 +75,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("pricelens", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(zpath)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def new_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one run's outputs."""
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
