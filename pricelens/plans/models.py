@@ -261,3 +261,82 @@ def build_models(spark: SparkSession, base_dir: str, out_dir: str, as_of: dateti
     if as_of is None:
         as_of = latest_load_time(stg)
     return model_data_tests(spark.table("stg_prices"), daily, mart, as_of)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+# Independent statements of what the models return, over the raw table
+# registered as ``scrape_records``; used by the tests.
+
+_TYPED_SQL = r"""
+typed AS (
+  SELECT md5(coalesce(coalesce(store, source), '') || coalesce(category, '') || coalesce(name, '')) AS product_id,
+         trim(name) AS product_name,
+         upper(coalesce(store, source)) AS store_name,
+         lower(category) AS category_name,
+         TRY_CAST(nullif(regexp_extract(current_price, '\d+(?:\.\d+)?'), '') AS DOUBLE) AS price_numeric,
+         CASE WHEN regexp_matches(trim(scraped_at),
+                '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$')
+              THEN timezone('UTC', TRY_CAST(trim(scraped_at) AS TIMESTAMPTZ)) END AS scraped_at_ts,
+         timezone('UTC', _loaded_at) AS raw_loaded_at, _export_run_id, _row_key
+  FROM scrape_records
+  WHERE name IS NOT NULL AND current_price IS NOT NULL
+)"""
+
+STG_PRICES_SQL = "WITH" + _TYPED_SQL + r"""
+SELECT product_id, product_name, store_name, category_name, price_numeric, scraped_at_ts, raw_loaded_at,
+       _export_run_id
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY product_id, store_name, category_name, CAST(scraped_at_ts AS DATE)
+           ORDER BY scraped_at_ts DESC, raw_loaded_at DESC NULLS LAST, _row_key DESC NULLS LAST) AS rn
+  FROM typed WHERE price_numeric IS NOT NULL AND scraped_at_ts IS NOT NULL)
+WHERE rn = 1
+"""
+
+INT_PRICE_DAILY_SQL = f"""
+WITH stg AS ({STG_PRICES_SQL})
+SELECT product_id, product_name, store_name, category_name, CAST(scraped_at_ts AS DATE) AS price_date,
+       count(*) AS observations_count, avg(price_numeric) AS avg_price, min(price_numeric) AS min_price,
+       max(price_numeric) AS max_price,
+       arg_max(price_numeric, (scraped_at_ts, raw_loaded_at, price_numeric)) AS latest_price,
+       max(scraped_at_ts) AS latest_scraped_at
+FROM stg GROUP BY ALL
+"""
+
+MART_PRICE_TRENDS_SQL = f"""
+WITH daily AS ({INT_PRICE_DAILY_SQL}),
+lagged AS (
+  SELECT *, lag(latest_price) OVER w AS previous_price, lag(price_date) OVER w AS previous_price_date
+  FROM daily
+  WINDOW w AS (PARTITION BY product_id, store_name, category_name
+               ORDER BY price_date, product_name NULLS FIRST)
+)
+SELECT product_id, product_name, store_name, category_name, price_date, observations_count, avg_price,
+       min_price, max_price, latest_price, previous_price, latest_price - previous_price AS price_change,
+       CASE WHEN previous_price <> 0 THEN (latest_price - previous_price) / previous_price END AS price_change_pct,
+       CASE WHEN previous_price IS NULL THEN 'new' WHEN latest_price > previous_price THEN 'increased'
+            WHEN latest_price < previous_price THEN 'decreased' ELSE 'unchanged' END AS price_trend_direction,
+       previous_price_date, latest_scraped_at
+FROM lagged
+"""
+
+DAILY_ROLLUP_ALL_SCRAPES_SQL = "WITH" + _TYPED_SQL.replace(
+    "FROM scrape_records", "FROM (SELECT DISTINCT ON (_row_key, _loaded_at) * FROM scrape_records)") + r"""
+SELECT product_id, store_name, category_name, CAST(scraped_at_ts AS DATE) AS price_date,
+       arg_max(product_name, (scraped_at_ts, raw_loaded_at, _row_key)) AS product_name,
+       count(*) AS observations_count, avg(price_numeric) AS avg_price, min(price_numeric) AS min_price,
+       max(price_numeric) AS max_price,
+       arg_max(price_numeric, (scraped_at_ts, raw_loaded_at, _row_key)) AS latest_price,
+       max(scraped_at_ts) AS latest_scraped_at
+FROM typed WHERE price_numeric IS NOT NULL AND scraped_at_ts IS NOT NULL
+GROUP BY product_id, store_name, category_name, CAST(scraped_at_ts AS DATE)
+"""
+
+WEEKLY_PRICE_STATS_SQL = f"""
+WITH daily AS ({INT_PRICE_DAILY_SQL})
+SELECT product_id, store_name, category_name, CAST(date_trunc('week', price_date) AS DATE) AS week_start,
+       count(*) AS days, avg(latest_price) AS avg_price, min(min_price) AS min_price, max(max_price) AS max_price,
+       arg_min(latest_price, (price_date, product_name)) AS first_price,
+       arg_max(latest_price, (price_date, product_name)) AS last_price
+FROM daily GROUP BY ALL
+"""
