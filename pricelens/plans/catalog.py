@@ -328,3 +328,120 @@ def latest_site_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_relevance_job(spark: SparkSession, base_dir: str, q: str = DEFAULT_QUERY) -> DataFrame:
     return search_relevance(scrape_records(spark, base_dir), q)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+def _sql_round(expr: str, digits: int) -> str:
+    """Half-up rounding of a double's shortest decimal form (as Spark rounds doubles)."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {digits}) AS DOUBLE)"
+
+
+# Rows that agree on every ordering key are told apart by the remaining raw
+# columns (greatest first), as the Spark side does.
+_TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "name", "current_price", "price_before_discount", "discount", "stars", "availability", "product_url",
+    "image_url", "features", "sizes", "source", "store", "category", "_ingestion_run_id", "_staged_at",
+    "ingested_at", "ingestion_method", "_export_run_id"))
+
+PRICED_ROWS_SQL = r"""
+priced AS (
+  SELECT *, TRY_CAST(trim(current_price) AS DOUBLE) AS price,
+         CASE WHEN lower(store) = 'ebay' THEN regexp_replace(product_url, '[?#].*$', '') ELSE product_url END
+           AS canonical_url
+  FROM scrape_records
+  WHERE regexp_matches(trim(current_price), '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+)"""
+
+_CARD_SELECT_SQL = r"""
+  SELECT sha256(canonical_url) AS canonical_product_id, title,
+         CASE WHEN coalesce(title, '') = '' THEN 'unknown'
+              ELSE regexp_split_to_array(title, '[\s\x{00A0}]+')[1] END AS brand,
+         lower(store) AS site, product_url AS listing_url, image_url, price,
+         original_price,
+         CASE WHEN original_price > 0 AND price <= original_price
+              THEN """ + _sql_round("(original_price - price) / original_price * 100", 2) + r""" END AS discount_pct,
+         CASE WHEN stars_n BETWEEN 0 AND 5 THEN stars_n END AS rating,
+         CASE WHEN coalesce(lower(trim(availability)), '') = '' THEN true
+              ELSE NOT (contains(lower(trim(availability)), 'out') OR contains(lower(trim(availability)), 'unavail')
+                        OR lower(trim(availability)) = 'sold') END AS in_stock,
+         CASE lower(trim(category)) WHEN 'basketball' THEN 'team_basketball' WHEN 'football' THEN 'team_football'
+              WHEN 'volleyball' THEN 'team_volleyball' WHEN 'racket-sports' THEN 'team_racket'
+              WHEN 'combat-sports' THEN 'combat_boxing_mma' ELSE 'strength_home_gym' END AS category,
+         scraped_at
+  FROM (SELECT *, trim(replace(name, 'Opens in a new window or tab', '')) AS title,
+               CASE WHEN regexp_matches(trim(price_before_discount), '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+                    THEN TRY_CAST(trim(price_before_discount) AS DOUBLE) END AS original_price,
+               TRY_CAST(nullif(regexp_extract(stars, '\d+(?:\.\d+)?'), '') AS DOUBLE) AS stars_n
+        FROM latest)"""
+
+LISTING_CARDS_SQL = "WITH" + PRICED_ROWS_SQL + r""",
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY canonical_url
+                   ORDER BY scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST, _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn
+                 FROM priced) WHERE rn = 1
+)""" + _CARD_SELECT_SQL
+
+PRODUCT_DETAIL_SQL = "WITH" + PRICED_ROWS_SQL + r""",
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sha256(canonical_url)
+                   ORDER BY scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST, _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn
+                 FROM priced) WHERE rn = 1
+),
+cards AS (""" + _CARD_SELECT_SQL + r""")
+SELECT canonical_product_id, title, site, listing_url, price, original_price, discount_pct, in_stock, scraped_at
+FROM cards
+"""
+
+CATALOG_TOTAL_SQL = "WITH" + PRICED_ROWS_SQL + r"""
+SELECT lower(store) AS site, category,
+       count(DISTINCT CASE WHEN lower(store) = 'ebay'
+             THEN lower(trim(regexp_replace(name, '(?i)opens in a new window or tab', '')))
+             ELSE sha256(product_url) END) AS cards,
+       count(DISTINCT canonical_url) AS listings
+FROM priced GROUP BY 1, 2
+"""
+
+LATEST_SITE_PRICES_SQL = "WITH" + PRICED_ROWS_SQL + r""",
+keyed AS (
+  SELECT *, lower(trim(regexp_replace(regexp_replace(name, '(?i)opens in a new window or tab', ''),
+                                      '\s+', ' ', 'g'))) AS product_key, lower(store) AS site
+  FROM priced
+),
+counted AS (
+  SELECT *, count(DISTINCT canonical_url) OVER (PARTITION BY product_key, site) AS listings,
+         row_number() OVER (PARTITION BY product_key, site ORDER BY scraped_at DESC NULLS LAST,
+                            _row_key DESC NULLS LAST, _loaded_at DESC NULLS LAST, price DESC NULLS LAST,
+                            product_url DESC NULLS LAST) AS rn
+  FROM keyed WHERE product_key <> ''
+)
+SELECT product_key, site, price, product_url AS listing_url, scraped_at, listings FROM counted WHERE rn = 1
+"""
+
+LIST_PRODUCTS_SQL = "WITH" + PRICED_ROWS_SQL + r""",
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY canonical_url
+                   ORDER BY scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST, _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn
+                 FROM priced) WHERE rn = 1
+),
+grouped AS (
+  SELECT *, CASE WHEN lower(store) = 'ebay'
+                 THEN lower(trim(regexp_replace(name, '(?i)opens in a new window or tab', '')))
+                 ELSE sha256(canonical_url) END AS grp
+  FROM latest
+),
+cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY grp
+                   ORDER BY price ASC, scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST,
+                            _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn2
+                 FROM grouped) WHERE rn2 = 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY scraped_at DESC NULLS LAST, sha256(canonical_url) ASC NULLS FIRST) AS pos,
+         count(*) OVER () AS total
+  FROM cards
+)
+SELECT CAST(pos AS INTEGER) AS position, sha256(canonical_url) AS canonical_product_id, name, lower(store) AS site,
+       price, scraped_at, total
+FROM ranked WHERE pos <= 48
+"""
