@@ -316,3 +316,54 @@ def approx_median_price_by_store_day_job(spark, base_dir):
 def approx_distinct_listings_by_day_job(spark, base_dir):
     use_utc(spark)
     return approx_distinct_listings_by_day(scrape_records(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+ANALYSIS_ROWS_SQL = r"""
+analysis AS (
+  SELECT _row_key, name, stars, price, time, store, category, discount FROM (
+    SELECT _row_key, name, stars,
+           CASE WHEN lower(regexp_replace(current_price, '\s', '', 'g')) IN ('', 'none', 'null', 'n/a', 'nan') THEN NULL
+                ELSE TRY_CAST(replace(nullif(regexp_extract(regexp_replace(current_price, '\s', '', 'g'),
+                                                            '-?\d+(?:[.,]\d+)?'), ''), ',', '.') AS DOUBLE) END AS price,
+           CASE WHEN regexp_matches(trim(scraped_at),
+                  '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$')
+                THEN timezone('UTC', TRY_CAST(trim(scraped_at) AS TIMESTAMPTZ)) END AS time,
+           coalesce(lower(trim(store)), lower(trim(source))) AS store,
+           lower(trim(category)) AS category,
+           TRY_CAST(nullif(regexp_extract(discount, '\d+(?:\.\d+)?'), '') AS DOUBLE) AS discount
+    FROM (SELECT DISTINCT ON (_row_key, _loaded_at) * FROM scrape_records))
+  WHERE price > 0 AND time IS NOT NULL
+)"""
+
+DASHBOARD_KPIS_SQL = "WITH" + ANALYSIS_ROWS_SQL + r"""
+SELECT count(*) AS total_products, count(DISTINCT store) AS total_stores, count(DISTINCT category) AS total_categories,
+       avg(price) AS average_price, median(price) AS median_price, min(price) AS minimum_price,
+       max(price) AS maximum_price, avg(discount) AS average_discount, min(time) AS first_scrape,
+       max(time) AS last_scrape
+FROM analysis
+"""
+
+PRICE_BY_STORE_SQL = "WITH" + ANALYSIS_ROWS_SQL + r"""
+SELECT store AS key, count(*) AS products, avg(price) AS average_price, median(price) AS median_price,
+       min(price) AS min_price, max(price) AS max_price, stddev_samp(price) AS std_price
+FROM analysis GROUP BY store
+"""
+
+PRICE_BY_CATEGORY_SQL = PRICE_BY_STORE_SQL.replace("store AS key", "category AS key").replace(
+    "GROUP BY store", "GROUP BY category")
+
+TIME_SERIES_BY_STORE_SQL = "WITH" + ANALYSIS_ROWS_SQL + r"""
+SELECT CAST(time AS DATE) AS scraped_date, store, count(*) AS products, avg(price) AS average_price,
+       median(price) AS median_price
+FROM analysis WHERE store IS NOT NULL AND store <> 'unknown' GROUP BY 1, 2
+"""
+
+TOP_DISCOUNTS_SQL = "WITH" + ANALYSIS_ROWS_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY discount DESC, price ASC, _row_key ASC NULLS FIRST) AS INTEGER) AS rank,
+       store, category, name, price, discount,
+       TRY_CAST(nullif(regexp_extract(stars, '\d+(?:\.\d+)?'), '') AS DOUBLE) AS stars, _row_key
+FROM analysis WHERE discount IS NOT NULL
+ORDER BY discount DESC, price ASC, _row_key ASC NULLS FIRST LIMIT 20
+"""

@@ -474,3 +474,62 @@ def inbox_rejects_job(spark, base_dir):
 
 def detect_source_category_job(spark, base_dir):
     return detect_source_category(read(spark, base_dir, "inbox_messages"))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+RUN_LOAD_COUNTS_SQL = r"""
+SELECT _ingestion_run_id,
+       coalesce(CASE WHEN trim(store) <> '' THEN lower(trim(store)) END, lower(trim(source))) AS store_name,
+       count(*) AS rows, count(DISTINCT _row_key) AS distinct_keys, count(*) - count(DISTINCT _row_key) AS duplicate_rows,
+       min(timezone('UTC', _loaded_at)) AS first_loaded_at, max(timezone('UTC', _loaded_at)) AS last_loaded_at,
+       count(*) FILTER (WHERE CAST(CASE WHEN regexp_matches(trim(scraped_at),
+                  '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$')
+                THEN timezone('UTC', TRY_CAST(trim(scraped_at) AS TIMESTAMPTZ)) END AS DATE)
+                < CAST(timezone('UTC', _staged_at) AS DATE)) AS late_rows
+FROM scrape_records GROUP BY 1, 2
+"""
+
+EXPORT_NEW_ROW_KEYS_SQL = r"""
+SELECT row_key, count(DISTINCT column_name) AS cells FROM cell_versions
+WHERE row_key NOT IN (SELECT _row_key FROM scrape_records WHERE _row_key IS NOT NULL)
+GROUP BY row_key
+"""
+
+LATEST_CELL_ROWS_SQL = r"""
+WITH newest AS (
+  SELECT row_key, column_name, arg_max(value, version_ts) AS value FROM cell_versions GROUP BY 1, 2
+)
+SELECT row_key,
+  max(value) FILTER (WHERE column_name = 'name') AS name,
+  max(value) FILTER (WHERE column_name = 'current_price') AS current_price,
+  max(value) FILTER (WHERE column_name = 'price_before_discount') AS price_before_discount,
+  max(value) FILTER (WHERE column_name = 'discount') AS discount,
+  max(value) FILTER (WHERE column_name = 'stars') AS stars,
+  max(value) FILTER (WHERE column_name = 'availability') AS availability,
+  max(value) FILTER (WHERE column_name = 'product_url') AS product_url,
+  max(value) FILTER (WHERE column_name = 'image_url') AS image_url,
+  max(value) FILTER (WHERE column_name = 'features') AS features,
+  max(value) FILTER (WHERE column_name = 'sizes') AS sizes,
+  max(value) FILTER (WHERE column_name = 'scraped_at') AS scraped_at,
+  max(value) FILTER (WHERE column_name = 'source') AS source,
+  coalesce(max(value) FILTER (WHERE column_name = 'store'), max(value) FILTER (WHERE column_name = 'source')) AS store,
+  max(value) FILTER (WHERE column_name = 'category') AS category,
+  max(value) FILTER (WHERE column_name = '_ingestion_run_id') AS _ingestion_run_id,
+  max(value) FILTER (WHERE column_name = 'ingestion_method') AS ingestion_method,
+  max(value) FILTER (WHERE column_name = 'ingested_at') AS ingested_at
+FROM newest GROUP BY row_key
+"""
+
+RETAIN_LAST_VERSIONS_SQL = r"""
+SELECT row_key, column_name, timezone('UTC', version_ts) AS version_ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, column_name ORDER BY version_ts DESC) AS rn FROM cell_versions)
+WHERE rn <= 100
+"""
+
+INBOX_REJECTS_SQL = r"""
+SELECT message_id, timezone('UTC', received_at) AS received_at,
+       CASE WHEN TRY_CAST(body AS JSON) IS NULL THEN 'invalid json' ELSE 'not an object' END AS reason
+FROM inbox_messages
+WHERE TRY_CAST(body AS JSON) IS NULL OR json_type(TRY_CAST(body AS JSON)) <> 'OBJECT'
+"""

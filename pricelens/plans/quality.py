@@ -247,3 +247,41 @@ def search_query_relevance_job(spark, base_dir):
 def folded_name_keys_job(spark, base_dir):
     ship_package(spark)
     return folded_name_keys(scrape_records(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+GATE_SOFT_SQL = r"""
+WITH a AS (
+  SELECT count(*) AS c0, count(category) AS m0,
+         count(product_url) AS c1, count(*) FILTER (WHERE regexp_matches(product_url, '^https?://')) AS m1,
+         count(discount) AS c2, count(*) FILTER (WHERE regexp_matches(discount, '^\d+%$')) AS m2,
+         count(image_url) AS c3, count(*) FILTER (WHERE regexp_matches(image_url, '^https?://')) AS m3
+  FROM scrape_records
+), e AS (
+  SELECT 'category_not_null' AS expectation, c0 AS checked, m0 AS matched, 1.0 AS mostly FROM a
+  UNION ALL SELECT 'product_url_format', c1, m1, 0.95 FROM a
+  UNION ALL SELECT 'discount_format', c2, m2, 0.90 FROM a
+  UNION ALL SELECT 'image_url_format', c3, m3, 0.90 FROM a
+)
+SELECT expectation, checked, matched, CASE WHEN checked > 0 THEN matched / checked END AS share,
+       CAST(mostly AS DOUBLE) AS mostly, coalesce(matched / checked >= mostly, true) AS passed
+FROM e
+"""
+
+QUARANTINE_LOW_QUALITY_SQL = r"""
+SELECT _row_key, timezone('UTC', _loaded_at) AS _loaded_at, completeness, completeness < 70 AS quarantined FROM (
+  SELECT _row_key, _loaded_at, CAST(round(100.0 * (
+      (trim(name) <> '')::INT + (trim(current_price) <> '')::INT + (trim(price_before_discount) <> '')::INT
+    + (trim(discount) <> '')::INT + (trim(stars) <> '')::INT + (trim(availability) <> '')::INT
+    + (trim(product_url) <> '')::INT + (trim(image_url) <> '')::INT + (trim(features) <> '')::INT
+    + (trim(sizes) <> '')::INT + (trim(scraped_at) <> '')::INT + (trim(store) <> '')::INT
+    + (trim(category) <> '')::INT) / 13) AS INTEGER) AS completeness
+  FROM (SELECT * REPLACE (
+    coalesce(name, '') AS name, coalesce(current_price, '') AS current_price,
+    coalesce(price_before_discount, '') AS price_before_discount, coalesce(discount, '') AS discount,
+    coalesce(stars, '') AS stars, coalesce(availability, '') AS availability, coalesce(product_url, '') AS product_url,
+    coalesce(image_url, '') AS image_url, coalesce(features, '') AS features, coalesce(sizes, '') AS sizes,
+    coalesce(scraped_at, '') AS scraped_at, coalesce(store, '') AS store, coalesce(category, '') AS category)
+    FROM scrape_records))
+"""

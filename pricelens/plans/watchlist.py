@@ -343,3 +343,44 @@ def apply_watchlist_changes_job(spark, base_dir):
     wl, ch = _t(spark, base_dir, "watchlist", "watchlist_changes")
     outcomes, _, _ = apply_watchlist_changes(wl, ch, scrape_records(spark, base_dir))
     return outcomes
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+_ALERT_COUNTS_SQL = r"""
+counts AS (
+  SELECT watchlist_item_id AS item_id, count(*) AS total_alerts_fired,
+         count(*) FILTER (WHERE NOT is_read) AS unread_alert_count
+  FROM price_alerts WHERE watchlist_item_id IS NOT NULL GROUP BY 1
+)"""
+
+WATCHLIST_SUMMARY_SQL = "WITH" + _ALERT_COUNTS_SQL + r"""
+SELECT w.item_id, w.user_id, w.canonical_product_id, w.product_title, w.category, w.alert_enabled,
+       w.preferred_site, w.target_price,
+       CAST(coalesce(w.alert_threshold_pct, p.global_alert_threshold) AS DECIMAL(5,2)) AS effective_threshold,
+       timezone('UTC', w.added_at) AS added_at, timezone('UTC', w.last_alerted_at) AS last_alerted_at,
+       coalesce(c.total_alerts_fired, 0) AS total_alerts_fired
+FROM watchlist w JOIN user_prefs p ON p.user_id = w.user_id LEFT JOIN counts c ON c.item_id = w.item_id
+"""
+
+WATCHLIST_UNREAD_SQL = "WITH" + _ALERT_COUNTS_SQL + r"""
+SELECT w.item_id, w.user_id, w.canonical_product_id, w.alert_threshold_pct,
+       CAST(coalesce(w.alert_threshold_pct, p.global_alert_threshold) AS DECIMAL(5,2)) AS effective_threshold,
+       coalesce(c.unread_alert_count, 0) AS unread_alert_count, coalesce(c.total_alerts_fired, 0) AS total_alerts_fired
+FROM watchlist w JOIN user_prefs p ON p.user_id = w.user_id LEFT JOIN counts c ON c.item_id = w.item_id
+"""
+
+UNREAD_COUNTS_SQL = r"""
+SELECT user_id, count(*) AS unread_count FROM price_alerts WHERE NOT is_read GROUP BY user_id
+"""
+
+USER_WATCH_TOTALS_SQL = f"""
+SELECT user_id, count(*) AS items, coalesce(sum(unread_alert_count), 0) AS unread
+FROM ({WATCHLIST_UNREAD_SQL}) GROUP BY user_id
+"""
+
+NOTIFICATION_TARGETS_SQL = r"""
+SELECT u.user_id, u.email, lower(trim(u.email)) AS email_key, u.email_verified,
+       coalesce(p.email_notifications, true) AS email_notifications
+FROM app_users u LEFT JOIN user_prefs p ON p.user_id = u.user_id WHERE u.is_active
+"""
