@@ -533,3 +533,15 @@ SELECT message_id, timezone('UTC', received_at) AS received_at,
 FROM inbox_messages
 WHERE TRY_CAST(body AS JSON) IS NULL OR json_type(TRY_CAST(body AS JSON)) <> 'OBJECT'
 """
+
+
+def staging_report_job(spark, base_dir, run_id=None, run_ts=None):
+    files = _files(spark, base_dir)
+    if run_id is None or run_ts is None:
+        run_id, run_ts = default_run(files)
+    return staging_report(stage_scrape_files(files, run_id, run_ts))
+
+
+def backfill_report_job(spark, base_dir):
+    files = _files(spark, base_dir)
+    return backfill_report(backfill_unknown_categories(scrape_records(spark, base_dir), category_key_map(files)))

@@ -384,3 +384,10 @@ SELECT u.user_id, u.email, lower(trim(u.email)) AS email_key, u.email_verified,
        coalesce(p.email_notifications, true) AS email_notifications
 FROM app_users u LEFT JOIN user_prefs p ON p.user_id = u.user_id WHERE u.is_active
 """
+
+
+def watchlist_audit_rows_job(spark, base_dir):
+    ship_package(spark)
+    wl, ch = _t(spark, base_dir, "watchlist", "watchlist_changes")
+    _, _, audit = apply_watchlist_changes(wl, ch, scrape_records(spark, base_dir))
+    return audit
