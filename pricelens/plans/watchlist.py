@@ -239,16 +239,20 @@ def apply_watchlist_changes(watchlist: DataFrame, changes: DataFrame, raw: DataF
         "canonical_product_id", F.col("title").alias("snap_title"), F.col("image_url").alias("snap_image"),
         F.col("category").alias("snap_category"))
     adds = changes.where(F.col("op") == "add")
+    # An item id names the item of the requesting user: ids of new items are
+    # change ids and may repeat another user's item id.
     owners = (watchlist.select("item_id", F.col("user_id").alias("_owner"), F.col("canonical_product_id").alias("_pid"))
               .unionByName(adds.select(F.col("change_id").alias("item_id"), F.col("user_id").alias("_owner"),
                                        F.col("canonical_product_id").alias("_pid")))
-              .groupBy("item_id").agg(F.min(F.struct("_owner", "_pid")).alias("_o")))
-    edits = changes.where(F.col("op") != "add").join(owners, "item_id", "left")
-    resolvable = edits.where(F.col("_o").isNotNull() & (F.col("_o._owner") == F.col("user_id")))
-    unresolved = edits.where(F.col("_o").isNull() | (F.col("_o._owner") != F.col("user_id")))
+              .groupBy("item_id", "_owner").agg(F.min("_pid").alias("_pid")))
+    edits = changes.where(F.col("op") != "add").join(
+        owners, (changes["item_id"] == owners["item_id"]) & (changes["user_id"] == owners["_owner"]), "left"
+    ).drop(owners["item_id"])
+    resolvable = edits.where(F.col("_pid").isNotNull())
+    unresolved = edits.where(F.col("_pid").isNull())
     keyed = (
         adds.join(cards, "canonical_product_id", "left").withColumn("_owner_ok", F.lit(True))
-        .unionByName(resolvable.withColumn("canonical_product_id", F.col("_o._pid")).drop("_o")
+        .unionByName(resolvable.withColumn("canonical_product_id", F.col("_pid")).drop("_pid", "_owner")
                      .withColumn("_owner_ok", F.lit(True)), allowMissingColumns=True)
         .withColumn("_row", F.lit("change"))
     )
