@@ -25,7 +25,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.session import checkpoint_dir
+import pandas as pd
+from pyspark.sql import types as T
+
+from pricelens.session import checkpoint_dir, ship_package
+
+# Keys with at most this many matches are replayed in order inside one
+# pandas group each; keys above it (hot keys) use pointer doubling.
+SEQUENTIAL_LIMIT = 10_000
 
 
 def _next_after(data: DataFrame, queries: DataFrame, key: str, t: str, oid: str, qid: str) -> DataFrame:
@@ -62,17 +69,77 @@ def cooldown_fired(
     time: str,
     match_id: str,
     gap_hours: int = 6,
+    sequential_limit: int = SEQUENTIAL_LIMIT,
 ) -> DataFrame:
     """Add boolean ``fired`` to ``matches`` (key, time, match_id, ...).
 
     ``initial`` holds (key, last_fired) for keys with a previous firing.
     Within a key, matches are taken in (time, match_id) order and
-    (key, match_id) must be unique.
+    (key, match_id) must be unique.  Keys with at most ``sequential_limit``
+    matches are walked in order in a pandas group (bounded size); the rest
+    go through :func:`chain_fired`.
     """
     spark = matches.sparkSession
+    ship_package(spark)
+    base = matches.select(key, time, match_id)
+    sizes = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    sized = base.join(sizes, key)
+    small = sized.where(F.col("_n") <= sequential_limit).drop("_n")
+    hot = sized.where(F.col("_n") > sequential_limit).drop("_n")
+
+    init = initial.select(key, F.col("last_fired").alias("_init"))
+    # All matches of a key land in one partition, sorted; each partition is
+    # walked once, in order, carrying the clock across Arrow batches.
+    ordered = (small.join(init, key, "left").repartition(key)
+               .sortWithinPartitions(key, time, match_id))
+    out_schema = T.StructType([base.schema[key], base.schema[match_id], T.StructField("fired", T.BooleanType())])
+    walked = ordered.mapInPandas(_walker(key, time, match_id, gap_hours), out_schema)
+    parts = walked
+    if not hot.isEmpty():
+        parts = parts.unionByName(chain_fired(hot, initial, key, time, match_id, gap_hours)
+                                  .select(key, match_id, "fired"))
+    return matches.join(parts, [key, match_id], "left").withColumn("fired", F.coalesce("fired", F.lit(False)))
+
+
+def _walker(key: str, time: str, match_id: str, gap_hours: int):
+    gap = int(gap_hours * 3600 * 1e9)
+
+    def walk(batches):
+        current, last = None, None
+        for pdf in batches:
+            keys = pdf[key].to_numpy()
+            ts = pdf[time].to_numpy(dtype="datetime64[ns]").astype("int64")
+            init = pdf["_init"].to_numpy(dtype="datetime64[ns]").astype("int64")
+            init_missing = pdf["_init"].isna().to_numpy()
+            fired = [False] * len(pdf)
+            for i in range(len(pdf)):
+                if keys[i] != current:
+                    current = keys[i]
+                    last = None if init_missing[i] else int(init[i])
+                t = int(ts[i])
+                if last is None or t - last > gap:
+                    last = t
+                    fired[i] = True
+            yield pd.DataFrame({key: pdf[key].to_numpy(), match_id: pdf[match_id].to_numpy(), "fired": fired})
+
+    return walk
+
+
+def chain_fired(
+    matches: DataFrame,
+    initial: DataFrame,
+    key: str,
+    time: str,
+    match_id: str,
+    gap_hours: int = 6,
+) -> DataFrame:
+    """Cooldown by pointer doubling over "next eligible match" links (any key size)."""
+    spark = matches.sparkSession
     checkpoint_dir(spark)
     gap = F.make_dt_interval(F.lit(0), F.lit(gap_hours))
-    base = matches.select(key, time, match_id)
+    # The matches are read many times below; a reliable checkpoint pins one
+    # copy of them and cuts the lineage before the doubling rounds.
+    base = matches.select(key, time, match_id).checkpoint()
 
     # next(m) for every match, and the chain start of every key.
     q_next = base.select(key, (F.col(time) + gap).alias("_q"), F.col(match_id).alias("_src"))

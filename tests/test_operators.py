@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -101,7 +102,8 @@ def sequential_cooldown(matches, initial, gap=timedelta(hours=6)):
     return out
 
 
-def test_cooldown_matches_sequential_walk(spark):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_cooldown_matches_sequential_walk(spark, limit):
     rnd = random.Random(11)
     matches = []
     for i in range(1200):
@@ -115,7 +117,8 @@ def test_cooldown_matches_sequential_walk(spark):
     initial = {2: T0 + timedelta(days=3), 99: None}
     df = spark.createDataFrame(matches, "k long, t timestamp, m long")
     init = spark.createDataFrame([(k, v) for k, v in initial.items() if v is not None], "k long, last_fired timestamp")
-    got = {(r["k"], r["m"]): r["fired"] for r in cooldown_fired(df, init, "k", "t", "m").collect()}
+    # limit 0 sends every key through pointer doubling; the default walks them in groups
+    got = {(r["k"], r["m"]): r["fired"] for r in cooldown_fired(df, init, "k", "t", "m", sequential_limit=limit).collect()}
     exp = sequential_cooldown(matches, initial)
     assert got == exp
     assert got[(99, 5001)] is False and got[(99, 5002)] is True and got[(98, 6000)] is True and got[(98, 6001)] is False
