@@ -445,3 +445,55 @@ SELECT CAST(pos AS INTEGER) AS position, sha256(canonical_url) AS canonical_prod
        price, scraped_at, total
 FROM ranked WHERE pos <= 48
 """
+
+_CARDS_SQL = "WITH" + PRICED_ROWS_SQL + r""",
+filtered AS (SELECT * FROM priced WHERE {filter}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY canonical_url
+                   ORDER BY scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST, _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn
+                 FROM filtered) WHERE rn = 1
+),
+grouped AS (
+  SELECT *, CASE WHEN lower(store) = 'ebay'
+                 THEN lower(trim(regexp_replace(name, '(?i)opens in a new window or tab', '')))
+                 ELSE sha256(canonical_url) END AS grp
+  FROM latest
+),
+cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY grp
+                   ORDER BY price ASC, scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST,
+                            _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn2
+                 FROM grouped) WHERE rn2 = 1
+)"""
+
+_PAGE_SQL = r"""
+, ranked AS (
+  SELECT *, row_number() OVER (ORDER BY scraped_at DESC NULLS LAST, sha256(canonical_url) ASC NULLS FIRST) AS pos,
+         count(*) OVER () AS total
+  FROM cards
+)
+SELECT CAST(pos AS INTEGER) AS position, sha256(canonical_url) AS canonical_product_id, name, lower(store) AS site,
+       price, scraped_at, total
+FROM ranked WHERE pos <= 48
+"""
+
+SEARCH_PRODUCTS_SQL = _CARDS_SQL.replace("{filter}", f"contains(lower(name), lower('{DEFAULT_QUERY}'))") + _PAGE_SQL
+
+CATALOG_BY_CATEGORY_API_SQL = _CARDS_SQL.replace("{filter}", "category IN ('combat-sports')") + _PAGE_SQL
+
+SEARCH_RELEVANCE_SQL = _CARDS_SQL.replace("{filter}", f"contains(lower(name), lower('{DEFAULT_QUERY}'))") + r""",
+scored AS (
+  SELECT sha256(canonical_url) AS canonical_product_id,
+         lower(trim(replace(name, 'Opens in a new window or tab', ''))) AS t
+  FROM cards
+), leveled AS (
+  SELECT canonical_product_id, t,
+         CASE WHEN t = trim(lower('""" + DEFAULT_QUERY + r"""')) THEN 3
+              WHEN starts_with(t, trim(lower('""" + DEFAULT_QUERY + r"""'))) THEN 2 ELSE 1 END AS score
+  FROM scored
+)
+SELECT canonical_product_id, score,
+       CAST(row_number() OVER (ORDER BY score DESC, length(t) ASC NULLS FIRST, canonical_product_id ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM leveled
+"""
