@@ -367,3 +367,43 @@ SELECT CAST(row_number() OVER (ORDER BY discount DESC, price ASC, _row_key ASC N
 FROM analysis WHERE discount IS NOT NULL
 ORDER BY discount DESC, price ASC, _row_key ASC NULLS FIRST LIMIT 20
 """
+
+HEATMAP_STORE_CATEGORY_SQL = "WITH" + ANALYSIS_ROWS_SQL + r""",
+cells AS (
+  SELECT store, category, count(*) AS products, median(price) AS median_price, avg(price) AS average_price
+  FROM analysis WHERE store IS NOT NULL AND store <> 'unknown' AND category IS NOT NULL AND category <> 'unknown'
+  GROUP BY 1, 2
+), b AS (SELECT min(median_price) AS lo, max(median_price) AS hi FROM cells)
+SELECT store, category, products, median_price, average_price,
+       CASE WHEN hi = lo THEN 0.5 ELSE (median_price - lo) / (hi - lo) END AS scaled
+FROM cells, b
+"""
+
+MEDIAN_SERIES_PIVOT_SQL = f"""
+WITH s AS ({TIME_SERIES_BY_STORE_SQL})
+SELECT scraped_date, max(median_price) FILTER (WHERE store = 'ebay') AS ebay,
+       max(median_price) FILTER (WHERE store = 'jumia') AS jumia,
+       max(median_price) FILTER (WHERE store = 'sport-direct') AS sport_direct
+FROM s GROUP BY scraped_date
+"""
+
+SUMMARIZE_BY_GROUP_SQL = "WITH" + ANALYSIS_ROWS_SQL + r"""
+SELECT 'store' AS dimension, store AS group_value, count(*) AS count, avg(price) AS mean, median(price) AS median,
+       coalesce(stddev_samp(price), 0.0) AS std, min(price) AS min, max(price) AS max
+FROM analysis GROUP BY store
+UNION ALL
+SELECT 'category', category, count(*), avg(price), median(price), coalesce(stddev_samp(price), 0.0), min(price), max(price)
+FROM analysis GROUP BY category
+"""
+
+GLOBAL_REPORT_SQL = "WITH" + ANALYSIS_ROWS_SQL + r"""
+SELECT 'rows' AS section, 'raw' AS item, CAST(count(*) AS DOUBLE) AS value FROM scrape_records
+UNION ALL SELECT 'rows', 'valid', count(*) FROM analysis
+UNION ALL SELECT 'overall', 'mean', avg(price) FROM analysis
+UNION ALL SELECT 'overall', 'median', median(price) FROM analysis
+UNION ALL SELECT 'overall', 'std', stddev_samp(price) FROM analysis
+UNION ALL SELECT 'overall', 'min', min(price) FROM analysis
+UNION ALL SELECT 'overall', 'max', max(price) FROM analysis
+UNION ALL SELECT 'store', coalesce(store, 'null'), count(*) FROM analysis GROUP BY coalesce(store, 'null')
+UNION ALL SELECT 'category', coalesce(category, 'null'), count(*) FROM analysis GROUP BY coalesce(category, 'null')
+"""

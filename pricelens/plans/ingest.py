@@ -545,3 +545,36 @@ def staging_report_job(spark, base_dir, run_id=None, run_ts=None):
 def backfill_report_job(spark, base_dir):
     files = _files(spark, base_dir)
     return backfill_report(backfill_unknown_categories(scrape_records(spark, base_dir), category_key_map(files)))
+
+PARTITIONED_RAW_PRICES_SQL = r"""
+WITH once AS (SELECT DISTINCT ON (_row_key, _loaded_at) * FROM scrape_records),
+t AS (
+  SELECT *, TRY_CAST(nullif(regexp_extract(current_price, '\d+(?:\.\d+)?'), '') AS DOUBLE) AS p,
+         CASE WHEN regexp_matches(trim(scraped_at),
+                '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$')
+              THEN timezone('UTC', TRY_CAST(trim(scraped_at) AS TIMESTAMPTZ)) END AS ts
+  FROM once
+)
+SELECT sha256(CASE WHEN lower(store) = 'ebay' THEN regexp_replace(product_url, '[?#].*$', '') ELSE product_url END)
+         AS product_id,
+       trim(name) AS product_name, p AS price,
+       TRY_CAST(nullif(regexp_extract(price_before_discount, '\d+(?:\.\d+)?'), '') AS DOUBLE) AS original_price,
+       'MAD' AS currency, coalesce(lower(trim(store)), source) AS source, lower(trim(category)) AS category,
+       product_url AS url, CAST(ts AS DATE) AS scrape_date, ts AS scrape_timestamp, availability
+FROM t WHERE p IS NOT NULL AND ts IS NOT NULL
+"""
+
+PRICE_ANALYTICS_DAILY_SQL = f"""
+WITH p AS ({PARTITIONED_RAW_PRICES_SQL})
+SELECT source, category, scrape_date AS analysis_date, avg(price) AS avg_price, median(price) AS median_price,
+       stddev_samp(price) AS std_price, min(price) AS min_price, max(price) AS max_price, count(*) AS product_count
+FROM p WHERE price > 0 GROUP BY 1, 2, 3
+"""
+
+DROP_UNKNOWN_OF_RUN_SQL = r"""
+SELECT * REPLACE (timezone('UTC', _staged_at) AS _staged_at, timezone('UTC', ingested_at) AS ingested_at,
+                  timezone('UTC', _loaded_at) AS _loaded_at)
+FROM scrape_records
+WHERE NOT (coalesce(_ingestion_run_id = (SELECT max(_ingestion_run_id) FROM scrape_records), false)
+           AND (category IS NULL OR trim(category) = '' OR lower(trim(category)) = 'unknown'))
+"""

@@ -285,3 +285,33 @@ SELECT _row_key, timezone('UTC', _loaded_at) AS _loaded_at, completeness, comple
     coalesce(scraped_at, '') AS scraped_at, coalesce(store, '') AS store, coalesce(category, '') AS category)
     FROM scrape_records))
 """
+
+GATE_CRITICAL_SQL = r"""
+WITH r AS (
+  SELECT *, CASE WHEN store = '' THEN source ELSE store END AS sv,
+         regexp_matches(current_price, '^\d+(\.\d+)?$') AS fmt
+  FROM scrape_records
+), a AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE name IS NULL) AS f1, count(name) AS c2,
+    count(*) FILTER (WHERE length(name) < 1 OR length(name) > 300) AS f2,
+    count(*) FILTER (WHERE current_price IS NULL) AS f3, count(current_price) AS c4,
+    count(*) FILTER (WHERE current_price IS NOT NULL AND NOT fmt) AS f4,
+    count(*) FILTER (WHERE fmt) AS c5,
+    count(*) FILTER (WHERE fmt AND (TRY_CAST(current_price AS DOUBLE) <= 0 OR TRY_CAST(current_price AS DOUBLE) > 100000)) AS f5,
+    count(sv) AS c6, count(*) FILTER (WHERE sv IS NOT NULL AND sv NOT IN ('jumia', 'ebay', 'sport-direct')) AS f6,
+    count(*) FILTER (WHERE scraped_at IS NULL) AS f7
+  FROM r
+), rules AS (
+  SELECT 'name_not_null' AS rule, n AS checked, f1 AS failed FROM a
+  UNION ALL SELECT 'name_length', c2, f2 FROM a
+  UNION ALL SELECT 'price_not_null', n, f3 FROM a
+  UNION ALL SELECT 'price_format', c4, f4 FROM a
+  UNION ALL SELECT 'price_range', c5, f5 FROM a
+  UNION ALL SELECT 'store_in_set', c6, f6 FROM a
+  UNION ALL SELECT 'scraped_at_not_null', n, f7 FROM a
+)
+SELECT rule, checked, failed, failed = 0 AS ok FROM rules
+UNION ALL
+SELECT 'batch', (SELECT n FROM a), count(*) FILTER (WHERE failed > 0), count(*) FILTER (WHERE failed > 0) = 0 FROM rules
+"""

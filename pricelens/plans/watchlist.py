@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.plans.catalog import listing_cards, product_detail
+from pricelens.plans.catalog import PRODUCT_DETAIL_SQL, listing_cards, product_detail
 from pricelens.plans.events import most_watching_user
 from pricelens.session import ship_package, use_utc
 from pricelens.sources.tables import read, scrape_records
@@ -395,3 +395,54 @@ def watchlist_audit_rows_job(spark, base_dir):
     wl, ch = _t(spark, base_dir, "watchlist", "watchlist_changes")
     _, _, audit = apply_watchlist_changes(wl, ch, scrape_records(spark, base_dir))
     return audit
+
+_LATEST_SESSION_SQL = "(SELECT max(timezone('UTC', last_seen_at)) FROM user_sessions)"
+
+ACTIVE_SESSIONS_SQL = r"""
+SELECT s.session_id, s.user_id, timezone('UTC', s.created_at) AS created_at, timezone('UTC', s.expires_at) AS expires_at,
+       timezone('UTC', s.last_seen_at) AS last_seen_at, u.email
+FROM user_sessions s JOIN app_users u ON u.user_id = s.user_id AND u.is_active
+WHERE (s.revoked_at IS NULL OR timezone('UTC', s.revoked_at) > """ + _LATEST_SESSION_SQL + r""")
+  AND timezone('UTC', s.created_at) <= """ + _LATEST_SESSION_SQL + r"""
+  AND timezone('UTC', s.expires_at) > """ + _LATEST_SESSION_SQL + r"""
+"""
+
+EXPIRED_SESSIONS_SQL = r"""
+SELECT session_id, user_id,
+       CASE WHEN timezone('UTC', expires_at) < """ + _LATEST_SESSION_SQL + r""" - INTERVAL 7 DAYS THEN 'expired'
+            ELSE 'revoked' END AS reason
+FROM user_sessions
+WHERE timezone('UTC', expires_at) < """ + _LATEST_SESSION_SQL + r""" - INTERVAL 7 DAYS
+   OR (revoked_at IS NOT NULL AND timezone('UTC', revoked_at) < """ + _LATEST_SESSION_SQL + r""" - INTERVAL 7 DAYS)
+"""
+
+WATCHLIST_PAGE_SQL = r"""
+WITH u AS (SELECT user_id FROM watchlist GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
+mine AS (
+  SELECT w.*, row_number() OVER (ORDER BY w.added_at DESC, w.item_id DESC) AS pos, count(*) OVER () AS total
+  FROM watchlist w JOIN u USING (user_id)
+)
+SELECT CAST(pos AS INTEGER) AS position, item_id, canonical_product_id, timezone('UTC', added_at) AS added_at, total
+FROM mine WHERE pos <= 20
+"""
+
+WATCHLIST_ENRICHED_SQL = f"""
+WITH snap AS ({PRODUCT_DETAIL_SQL})
+SELECT w.item_id, w.user_id, w.canonical_product_id, coalesce(w.product_title, s.title) AS product_title,
+       s.price AS current_price, s.in_stock, s.site, s.listing_url, w.target_price
+FROM watchlist w LEFT JOIN snap s ON s.canonical_product_id = w.canonical_product_id
+"""
+
+WATCHLIST_SAVINGS_SQL = f"""
+WITH e AS ({WATCHLIST_ENRICHED_SQL}),
+t AS (
+  SELECT *, coalesce(CAST(target_price AS DOUBLE),
+                     CASE WHEN current_price IS NOT NULL THEN
+                       CAST(round(CAST(CAST(current_price * 0.88 AS VARCHAR) AS DECIMAL(38,12)), 2) AS DOUBLE) END,
+                     50.0) AS target
+  FROM e
+)
+SELECT user_id, count(*) AS items, sum(greatest(0.0, coalesce(current_price, target) - target)) AS total_savings,
+       count(*) FILTER (WHERE current_price IS NOT NULL AND target < current_price) AS within_reach
+FROM t GROUP BY user_id
+"""
