@@ -25,7 +25,9 @@ UNKNOWN = "unknown"
 
 
 def analysis_rows(raw: DataFrame) -> DataFrame:
-    once = raw.dropDuplicates(["_row_key", "_loaded_at"])
+    # Project before removing repeats so the shuffle carries only what is used.
+    once = raw.select("_row_key", "_loaded_at", "name", "stars", "current_price", "scraped_at", "store", "source",
+                      "category", "discount").dropDuplicates(["_row_key", "_loaded_at"])
     return (
         once.select(
             "_row_key", "name", "stars",

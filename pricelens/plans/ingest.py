@@ -339,7 +339,9 @@ def rewrite_table(table: DataFrame, remove, target_path: str) -> int:
 
 def partitioned_raw_prices(raw: DataFrame) -> DataFrame:
     """Typed raw prices: parsed price and time, listing id, one row per exact repeat group."""
-    once = raw.dropDuplicates(["_row_key", "_loaded_at"])
+    once = raw.select("_row_key", "_loaded_at", "name", "current_price", "price_before_discount", "scraped_at",
+                      "store", "source", "category", "product_url", "availability"
+                      ).dropDuplicates(["_row_key", "_loaded_at"])
     ts = parse_iso(F.col("scraped_at"))
     price = first_number(F.col("current_price"))
     return once.where(price.isNotNull() & ts.isNotNull()).select(

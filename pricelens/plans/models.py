@@ -114,7 +114,8 @@ def mart_price_trends(daily: DataFrame) -> DataFrame:
 
 def daily_rollup_all_scrapes(raw: DataFrame) -> DataFrame:
     """Daily statistics over every valid scrape (exact repeats once), before staging's reduction."""
-    once = raw.dropDuplicates(["_row_key", "_loaded_at"])
+    once = raw.select("_row_key", "_loaded_at", "name", "current_price", "scraped_at", "store", "source", "category",
+                      "_export_run_id").dropDuplicates(["_row_key", "_loaded_at"])
     typed = _typed(once).withColumn("price_date", F.to_date("scraped_at_ts"))
     latest = F.max(F.struct("scraped_at_ts", "raw_loaded_at", "_row_key", "price_numeric", "product_name"))
     return (

@@ -34,9 +34,12 @@ def series_rows(n=400, seed=7):
 def test_previous_and_running_min(spark):
     data = series_rows()
     df = spark.createDataFrame(data, "k string, ts string, rk string, v double, t timestamp")
-    got = previous_in_series(df, "k", ["ts", "rk"], ["v"], F.substring("ts", 1, 13))
-    got = running_min(got, "k", ["ts", "rk"], "v", F.substring("ts", 1, 13), "low")
-    got = {r["rk"]: (r["prev_v"], r["low"]) for r in got.collect()}
+    fused = previous_in_series(df, "k", ["ts", "rk"], ["v"], F.substring("ts", 1, 13), running_min_of="v",
+                               running_min_out="low2")
+    got = running_min(fused, "k", ["ts", "rk"], "v", F.substring("ts", 1, 13), "low")
+    rows_ = got.collect()
+    assert all(r["low"] == r["low2"] for r in rows_)
+    got = {r["rk"]: (r["prev_v"], r["low"]) for r in rows_}
     pdf = pd.DataFrame(data, columns=["k", "ts", "rk", "v", "t"]).fillna({"k": "<null>"})
     pdf = pdf.sort_values(["k", "ts", "rk"])
     pdf["prev"] = pdf.groupby("k")["v"].shift(1)
