@@ -90,14 +90,12 @@ def run_price_event_alerts(spark: SparkSession, base_dir: str, out_dir: str) ->
                                            "_ckpt_rejected")}
     def write_alerts(batch: DataFrame, batch_id: int) -> None:
         detail = batch.where("fired").cache()
-        if detail.isEmpty():
-            return
-        # Idempotent under replay of a batch: an already written batch id is skipped.
-        _append_new(spark, alert_rows(detail).withColumn("_batch", F.lit(batch_id)), paths["alerts"], batch_id)
-        _append_new(spark, email_queue_from(detail, sessions).withColumn("_batch", F.lit(batch_id)),
-                    paths["emails"], batch_id)
-        _append_new(spark, detail.select("item_id", F.col("received_at").alias("last_alerted_at"))
-                    .withColumn("_batch", F.lit(batch_id)), paths["last_alert"], batch_id)
+        # One folder per micro-batch, overwritten on replay: a restarted batch
+        # replaces its own output and never duplicates it.
+        alert_rows(detail).write.mode("overwrite").parquet(f"{paths['alerts']}/batch={batch_id}")
+        email_queue_from(detail, sessions).write.mode("overwrite").parquet(f"{paths['emails']}/batch={batch_id}")
+        detail.select("item_id", F.col("received_at").alias("last_alerted_at")) \
+            .write.mode("overwrite").parquet(f"{paths['last_alert']}/batch={batch_id}")
         detail.unpersist()
 
     q1 = (decided.writeStream.foreachBatch(write_alerts).outputMode("append")
@@ -110,16 +108,6 @@ def run_price_event_alerts(spark: SparkSession, base_dir: str, out_dir: str) ->
     return paths
 
 
-def _append_new(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows unless that batch id was already written."""
-    try:
-        done = spark.read.parquet(path).where(F.col("_batch") == batch_id).limit(1).count() > 0
-    except Exception:
-        done = False
-    if not done:
-        df.write.mode("append").parquet(path)
-
-
 ALERT_COLUMNS = ["item_id", "user_id", "event_id", "canonical_product_id", "product_title", "site",
                  "listing_url", "price_before", "price_after", "drop_pct", "currency", "alert_type", "triggered_at"]
 

@@ -15,12 +15,19 @@ from pyspark.sql import types as T
 from pricelens.functions.ingest_keys import resolve_category, resolve_source, stream_row_key
 from pricelens.session import new_work_dir, use_utc
 from pricelens.sources.files import field, parse_inbox, variant_text
-from pricelens.streaming.common import read_or_empty, run_to_completion, stream_table
+from pricelens.streaming.common import run_to_completion, stream_table
 
 CELL_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType()), T.StructField("column_name", T.StringType()),
     T.StructField("version_ts", T.TimestampType()), T.StructField("value", T.StringType()),
 ])
+# The cell store is partitioned by a hash bucket of the row key, so checking
+# a micro-batch's keys against the store reads only the buckets they fall in.
+KEY_BUCKETS = 256
+
+
+def key_bucket(c):
+    return F.pmod(F.xxhash64(c), F.lit(KEY_BUCKETS)).cast("int")
 
 
 def message_cells(messages: DataFrame) -> DataFrame:
@@ -63,11 +70,17 @@ def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
         parse_inbox(batch).where(F.col("reason").isNotNull()).select("message_id", "received_at", "reason") \
-            .write.mode("append").parquet(paths["rejected"] + f"/batch={batch_id}")
-        new = first_arrival_cells(message_cells(batch))
-        stored = read_or_empty(spark, paths["cells"], CELL_SCHEMA).select("row_key").distinct()
-        new.join(stored, "row_key", "left_anti").select("row_key", "column_name", "version_ts", "value") \
-            .write.mode("append").parquet(paths["cells"])
+            .write.mode("overwrite").parquet(f"{paths['rejected']}/batch={batch_id}")
+        new = first_arrival_cells(message_cells(batch)).withColumn("key_bucket", key_bucket(F.col("row_key")))
+        try:
+            stored = (spark.read.parquet(paths["cells"]).where(F.col("batch") != batch_id)
+                      .select("key_bucket", "row_key").distinct())
+            # Keys stored by earlier batches; the bucket equality lets Spark prune store partitions.
+            new = new.join(stored, ["key_bucket", "row_key"], "left_anti")
+        except Exception:
+            pass
+        new.select("row_key", "column_name", "version_ts", "value", "key_bucket") \
+            .write.mode("overwrite").partitionBy("key_bucket").parquet(f"{paths['cells']}/batch={batch_id}")
         batch.unpersist()
 
     q = (messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths["_ckpt"])
@@ -76,6 +89,13 @@ def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
     return paths
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path).select("row_key", "column_name", "version_ts", "value")
+    except Exception:
+        return spark.createDataFrame([], CELL_SCHEMA)
+
+
 def inbox_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = run_inbox_ingest(spark, base_dir, new_work_dir(spark, "inbox-ingest"))
-    return read_or_empty(spark, paths["cells"], CELL_SCHEMA)
+    return read_cells(spark, paths["cells"])

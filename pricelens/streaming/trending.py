@@ -19,9 +19,18 @@ WINDOW = "24 hours"
 SLIDE = "1 hour"
 
 
-def drop_windows(events: DataFrame) -> DataFrame:
+def drop_windows(events: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+    """Per window and product: events, biggest drop and the price at it.
+
+    Without ``late_tolerance`` every window stays open (late events always
+    count, state grows with history); with it (e.g. '7 days') a watermark
+    closes windows older than that and bounds the state.
+    """
     v = validate_price_events(events).where("valid").where(F.col("discount") > 0)
-    w = F.window(F.col("scraped_at").cast("timestamp"), WINDOW, SLIDE)
+    v = v.withColumn("scraped_at", F.col("scraped_at").cast("timestamp"))
+    if late_tolerance:
+        v = v.withWatermark("scraped_at", late_tolerance)
+    w = F.window(F.col("scraped_at"), WINDOW, SLIDE)
     best = F.max(F.struct("discount", "scraped_at", "event_id", "price"))
     return v.groupBy(w.alias("w"), "canonical_product_id").agg(
         F.count(F.lit(1)).alias("events"), best.alias("_b"),
