@@ -332,7 +332,7 @@ def search_relevance_job(spark: SparkSession, base_dir: str, q: str = DEFAULT_QU
 
 # ---- reference SQL (DuckDB) --------------------------------------------------
 
-def _sql_round(expr: str, digits: int) -> str:
+def sql_round_half_up(expr: str, digits: int) -> str:
     """Half-up rounding of a double's shortest decimal form (as Spark rounds doubles)."""
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {digits}) AS DOUBLE)"
 
@@ -360,7 +360,7 @@ _CARD_SELECT_SQL = r"""
          lower(store) AS site, product_url AS listing_url, image_url, price,
          original_price,
          CASE WHEN original_price > 0 AND price <= original_price
-              THEN """ + _sql_round("(original_price - price) / original_price * 100", 2) + r""" END AS discount_pct,
+              THEN """ + sql_round_half_up("(original_price - price) / original_price * 100", 2) + r""" END AS discount_pct,
          CASE WHEN stars_n BETWEEN 0 AND 5 THEN stars_n END AS rating,
          CASE WHEN coalesce(lower(trim(availability)), '') = '' THEN true
               ELSE NOT (contains(lower(trim(availability)), 'out') OR contains(lower(trim(availability)), 'unavail')
@@ -497,3 +497,25 @@ SELECT canonical_product_id, score,
             AS INTEGER) AS rank
 FROM leveled
 """
+
+COMPARE_PRODUCTS_SQL = "WITH" + PRICED_ROWS_SQL + r""",
+ids AS (
+  SELECT sha256(canonical_url) AS canonical_product_id, count(*) AS n FROM priced GROUP BY 1
+  ORDER BY n DESC, canonical_product_id LIMIT 4
+), slots AS (SELECT canonical_product_id, CAST(row_number() OVER (ORDER BY n DESC, canonical_product_id) AS INTEGER) AS slot FROM ids),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sha256(canonical_url)
+                   ORDER BY scraped_at DESC NULLS LAST, _row_key DESC NULLS LAST, _loaded_at DESC NULLS LAST, """ + _TIE_BREAK_SQL + r""") AS rn
+                 FROM priced WHERE sha256(canonical_url) IN (SELECT canonical_product_id FROM ids)) WHERE rn = 1
+),
+cards AS (""" + _CARD_SELECT_SQL + r"""),
+rows_ AS (SELECT c.*, s.slot FROM cards c JOIN slots s USING (canonical_product_id)),
+summary AS (
+  SELECT arg_min(canonical_product_id, (price, slot)) AS cheapest_id,
+         arg_max(canonical_product_id, (price, -slot)) AS dearest_id,
+         min(price) AS lo, max(price) AS hi, count(*) AS n FROM rows_
+)
+SELECT slot, canonical_product_id, title, site, price, cheapest_id, dearest_id,
+       CASE WHEN lo <> 0 AND n >= 2 THEN """ + sql_round_half_up("(hi - lo) / lo * 100", 2) + r""" END AS gap_pct
+FROM rows_, summary
+"""

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.ingest_keys import (
-    batch_row_key, blank_to_null, clean_metadata, resolve_category, resolve_source,
-)
+from pricelens.functions.ingest_keys import batch_row_key, blank_to_null, resolve_category, resolve_source
 from pricelens.functions.listings import canonical_id
 from pricelens.functions.prices import first_number
 from pricelens.functions.text import clean_key
@@ -580,3 +578,32 @@ FROM scrape_records
 WHERE NOT (coalesce(_ingestion_run_id = (SELECT max(_ingestion_run_id) FROM scrape_records), false)
            AND (category IS NULL OR trim(category) = '' OR lower(trim(category)) = 'unknown'))
 """
+
+DETECT_SOURCE_CATEGORY_SQL = r"""
+WITH m AS (
+  SELECT message_id, attr_source, attr_category, TRY_CAST(body AS JSON) AS j FROM inbox_messages
+), o AS (SELECT * FROM m WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'),
+f AS (
+  SELECT message_id, attr_source, attr_category,
+         json_extract_string(j, '$.source') AS rs, json_extract_string(j, '$.store') AS rst,
+         json_extract_string(j, '$.category') AS rc, json_extract_string(j, '$.product_url') AS url
+  FROM o
+)
+SELECT message_id,
+  coalesce(
+    CASE WHEN NOT (attr_source IS NULL OR trim(attr_source) = '' OR lower(trim(attr_source)) = 'unknown'
+                   OR regexp_matches(trim(attr_source), '^\$\{.*\}$')) THEN trim(attr_source) END,
+    CASE WHEN NOT (rs IS NULL OR trim(rs) = '' OR lower(trim(rs)) = 'unknown'
+                   OR regexp_matches(trim(rs), '^\$\{.*\}$')) THEN trim(rs) END,
+    CASE WHEN NOT (rst IS NULL OR trim(rst) = '' OR lower(trim(rst)) = 'unknown'
+                   OR regexp_matches(trim(rst), '^\$\{.*\}$')) THEN trim(rst) END,
+    CASE WHEN contains(lower(url), 'ebay') THEN 'ebay' WHEN contains(lower(url), 'sportsdirect') THEN 'sport-direct'
+         WHEN contains(lower(url), 'jumia') THEN 'jumia' ELSE 'unknown' END) AS source,
+  coalesce(
+    CASE WHEN NOT (attr_category IS NULL OR trim(attr_category) = '' OR lower(trim(attr_category)) = 'unknown'
+                   OR regexp_matches(trim(attr_category), '^\$\{.*\}$')) THEN trim(attr_category) END,
+    CASE WHEN NOT (rc IS NULL OR trim(rc) = '' OR lower(trim(rc)) = 'unknown'
+                   OR regexp_matches(trim(rc), '^\$\{.*\}$')) THEN trim(rc) END,
+    'unknown') AS category
+FROM f
+"""

@@ -446,3 +446,13 @@ SELECT user_id, count(*) AS items, sum(greatest(0.0, coalesce(current_price, tar
        count(*) FILTER (WHERE current_price IS NOT NULL AND target < current_price) AS within_reach
 FROM t GROUP BY user_id
 """
+
+MARK_ALERTS_READ_SQL = r"""
+WITH u AS (SELECT user_id FROM price_alerts WHERE NOT is_read GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
+t AS (SELECT max(timezone('UTC', triggered_at)) AS as_of FROM price_alerts)
+SELECT a.alert_id, a.user_id,
+       CASE WHEN a.user_id = (SELECT user_id FROM u) THEN true ELSE a.is_read END AS is_read,
+       CASE WHEN a.user_id = (SELECT user_id FROM u) AND NOT a.is_read THEN (SELECT as_of FROM t)
+            ELSE timezone('UTC', a.read_at) END AS read_at
+FROM price_alerts a
+"""
