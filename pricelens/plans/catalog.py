@@ -330,7 +330,7 @@ def search_relevance_job(spark: SparkSession, base_dir: str, q: str = DEFAULT_QU
     return search_relevance(scrape_records(spark, base_dir), q)
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 
 def sql_round_half_up(expr: str, digits: int) -> str:
     """Half-up rounding of a double's shortest decimal form (as Spark rounds doubles)."""

@@ -320,7 +320,7 @@ def approx_distinct_listings_by_day_job(spark, base_dir):
     return approx_distinct_listings_by_day(scrape_records(spark, base_dir))
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 
 ANALYSIS_ROWS_SQL = r"""
 analysis AS (

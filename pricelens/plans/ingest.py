@@ -476,7 +476,7 @@ def detect_source_category_job(spark, base_dir):
     return detect_source_category(read(spark, base_dir, "inbox_messages"))
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 
 RUN_LOAD_COUNTS_SQL = r"""
 SELECT _ingestion_run_id,

@@ -264,7 +264,7 @@ def build_models(spark: SparkSession, base_dir: str, out_dir: str, as_of: dateti
     return model_data_tests(spark.table("stg_prices"), daily, mart, as_of)
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 # Independent statements of what the models return, over the raw table
 # registered as ``scrape_records``; used by the tests.
 

@@ -249,7 +249,7 @@ def folded_name_keys_job(spark, base_dir):
     return folded_name_keys(scrape_records(spark, base_dir))
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 
 GATE_SOFT_SQL = r"""
 WITH a AS (

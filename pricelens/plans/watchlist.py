@@ -349,7 +349,7 @@ def apply_watchlist_changes_job(spark, base_dir):
     return outcomes
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 
 _ALERT_COUNTS_SQL = r"""
 counts AS (
