@@ -193,7 +193,9 @@ def category_key_map(files: DataFrame) -> DataFrame:
     """(source, key type, key) -> category of best priority seen in the scraped files."""
     rec = file_records(files)
     cat = F.lower(F.col("path_category"))
-    src = F.coalesce(clean_key(F.coalesce(blank_to_null(F.col("source")), blank_to_null(F.col("store")),
+    # The first non-empty of source, store and folder is cleaned; when that
+    # leaves nothing (white space only), the folder name is the key.
+    src = F.coalesce(clean_key(F.coalesce(F.nullif(F.col("source"), F.lit("")), F.nullif(F.col("store"), F.lit("")),
                                           F.col("path_store"))), F.col("path_store"))
     keys = rec.select(
         src.alias("source_key"), cat.alias("category"),
@@ -607,3 +609,117 @@ SELECT message_id,
     'unknown') AS category
 FROM f
 """
+
+# Object elements of JSON-array product files with their path parts; the run
+# id and time default to the newest landing file.
+_FILE_RECORDS_SQL = r"""
+run AS (SELECT 'run-' || strftime(timezone('UTC', max(modified_at)), '%Y%m%d-%H%M') AS run_id,
+               timezone('UTC', max(modified_at)) AS run_ts FROM scrape_files),
+f AS (
+  SELECT file_path, TRY_CAST(body AS JSON) AS j,
+         nullif(regexp_extract(file_path, '(?:^|/)\d{4}-\d{2}-\d{2}/[^/]+/([^/]+)/(?:([^/]+)/)?[^/]*$', 1), '') AS path_store,
+         nullif(regexp_extract(file_path, '(?:^|/)\d{4}-\d{2}-\d{2}/[^/]+/([^/]+)/(?:([^/]+)/)?[^/]*$', 2), '') AS path_category
+  FROM scrape_files
+  WHERE NOT (contains(file_path, '/_metadata/') OR ends_with(file_path, 'manifest.json') OR ends_with(file_path, 'cookies.json'))
+),
+e AS (
+  SELECT file_path, path_store, path_category, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS record_index, j
+  FROM f WHERE j IS NOT NULL AND json_type(j) = 'ARRAY'
+),
+r AS (
+  SELECT file_path, path_store, path_category, CAST(record_index AS INTEGER) AS record_index,
+         json_extract(j, '$[' || record_index || ']') AS rec
+  FROM e
+),
+o AS (
+  SELECT file_path, record_index, path_store, path_category,
+         json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.current_price') AS current_price,
+         json_extract_string(rec, '$.scraped_at') AS scraped_at, json_extract_string(rec, '$.source') AS rsource,
+         json_extract_string(rec, '$.store') AS rstore, json_extract_string(rec, '$.category') AS rcategory,
+         json_extract_string(rec, '$.product_url') AS product_url, json_extract_string(rec, '$.image_url') AS image_url
+  FROM r WHERE json_type(rec) = 'OBJECT'
+),
+s AS (
+  SELECT *, coalesce(CASE WHEN trim(rsource) <> '' THEN rsource END, CASE WHEN trim(rstore) <> '' THEN rstore END,
+                     path_store) AS source
+  FROM o
+),
+staged AS (
+  SELECT *, coalesce(CASE WHEN trim(rstore) <> '' THEN rstore END, source) AS store,
+         coalesce(CASE WHEN trim(rcategory) <> '' THEN rcategory END, path_category) AS category
+  FROM s
+)"""
+
+STAGE_SCRAPE_FILES_SQL = "WITH" + _FILE_RECORDS_SQL + r"""
+SELECT file_path, record_index, name, current_price, scraped_at, source, store, category,
+       (SELECT run_id FROM run) AS _ingestion_run_id, (SELECT run_ts FROM run) AS _staged_at
+FROM staged
+WHERE trim(coalesce(name, '')) <> '' AND trim(coalesce(current_price, '')) <> '' AND trim(coalesce(scraped_at, '')) <> ''
+"""
+
+INGEST_ROW_KEYS_SQL = "WITH" + _FILE_RECORDS_SQL + r""",
+k AS (
+  SELECT *, coalesce(nullif(name, ''), 'unknown') AS nm,
+         CASE WHEN regexp_matches(trim(scraped_at),
+                '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$')
+              THEN timezone('UTC', TRY_CAST(trim(scraped_at) AS TIMESTAMPTZ)) END AS ts
+  FROM staged
+), k2 AS (
+  SELECT *, substr(lower(regexp_replace(regexp_replace(nm, '[^A-Za-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g')), 1, 60) AS sl,
+         coalesce(ts, (SELECT run_ts FROM run)) AS kt
+  FROM k
+)
+SELECT file_path, record_index,
+       concat_ws('#', coalesce(store, ''), coalesce(category, ''), CASE WHEN sl = '' THEN 'unknown' ELSE sl END,
+                 substr(sha256(coalesce(nullif(product_url, ''), nullif(image_url, ''), nm)), 1, 12),
+                 strftime(kt, '%Y-%m-%dT%H:%M:%S')
+                 || CASE WHEN microsecond(kt) % 1000000 <> 0 THEN '.' || lpad(CAST(microsecond(kt) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+                 || 'Z') AS row_key
+FROM k2
+"""
+
+CATEGORY_KEY_MAP_SQL = "WITH" + _FILE_RECORDS_SQL + r""",
+keys AS (
+  SELECT coalesce(nullif(lower(trim(regexp_replace(coalesce(nullif(rsource, ''), nullif(rstore, ''), path_store),
+                                                    '[\s\x{00A0}]+', ' ', 'g'))), ''), path_store) AS source_key,
+         lower(path_category) AS category, t.key_type,
+         nullif(lower(trim(regexp_replace(CASE t.key_type WHEN 'product_url' THEN product_url
+                                                           WHEN 'image_url' THEN image_url ELSE name END,
+                                          '[\s\x{00A0}]+', ' ', 'g'))), '') AS key_value
+  FROM staged, (SELECT unnest(['product_url', 'image_url', 'name']) AS key_type) t
+), p AS (
+  SELECT *, CASE category WHEN 'football' THEN 1 WHEN 'basketball' THEN 2 WHEN 'gym' THEN 3
+                 WHEN 'combat-sports' THEN 4 WHEN 'racket-sports' THEN 5 WHEN 'volleyball' THEN 6 ELSE 100 END AS pr
+  FROM keys WHERE key_value IS NOT NULL
+)
+SELECT source_key, key_type, key_value, arg_min(category, (pr, category)) AS category,
+       CAST(min(pr) AS INTEGER) AS category_priority, CAST(count(DISTINCT category) AS INTEGER) AS conflicts
+FROM p GROUP BY 1, 2, 3
+"""
+
+BACKFILL_UNKNOWN_CATEGORIES_SQL = f"""
+WITH km AS ({CATEGORY_KEY_MAP_SQL}),
+best_any AS (SELECT key_type, key_value, arg_min(category, (category_priority, category)) AS category
+             FROM km GROUP BY 1, 2),
+r AS (
+  SELECT *, lower(trim(coalesce(source, store, 'unknown'))) AS s,
+         (category IS NULL OR trim(category) = '' OR lower(trim(category)) = 'unknown') AS need,
+         nullif(lower(trim(coalesce(product_url, ''))), '') AS ku,
+         nullif(lower(trim(coalesce(image_url, ''))), '') AS ki,
+         nullif(regexp_replace(lower(trim(coalesce(name, ''))), '[\\s\\x{{00A0}}]+', ' ', 'g'), '') AS kn
+  FROM scrape_records
+)
+SELECT _row_key, timezone('UTC', _loaded_at) AS _loaded_at, product_url, category AS old_category,
+  CASE WHEN need THEN coalesce(
+    CASE WHEN s <> 'unknown'
+         THEN (SELECT category FROM km WHERE key_type = 'product_url' AND source_key = r.s AND key_value = r.ku)
+         ELSE (SELECT category FROM best_any WHERE key_type = 'product_url' AND key_value = r.ku) END,
+    CASE WHEN s <> 'unknown'
+         THEN (SELECT category FROM km WHERE key_type = 'image_url' AND source_key = r.s AND key_value = r.ki)
+         ELSE (SELECT category FROM best_any WHERE key_type = 'image_url' AND key_value = r.ki) END,
+    CASE WHEN s <> 'unknown'
+         THEN (SELECT category FROM km WHERE key_type = 'name' AND source_key = r.s AND key_value = r.kn)
+         ELSE (SELECT category FROM best_any WHERE key_type = 'name' AND key_value = r.kn) END,
+    category) ELSE category END AS category
+FROM r
+"""
