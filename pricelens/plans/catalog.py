@@ -29,7 +29,13 @@ SORTS = ("newest", "price_asc", "price_desc", "rating", "discount")
 MAX_PAGE_SIZE = 200
 MAX_COMPARE = 4
 LISTING_ORDER = ["scraped_at", "_row_key", "_loaded_at"]
-
+# Columns a product card is built from, in raw-table order.  Naming them
+# keeps the scan to these columns (the latest-row aggregate would otherwise
+# carry every raw column); after the ordering keys they also decide between
+# rows that agree on every key, the same way in the SQL statements below.
+CARD_COLUMNS = ["name", "current_price", "price_before_discount", "discount", "stars", "availability", "product_url",
+                "image_url", "source", "store", "category", "scraped_at", "_row_key", "_loaded_at", "price",
+                "canonical_url", "canonical_product_id"]
 
 def priced_rows(raw: DataFrame) -> DataFrame:
     """Rows whose whole price text is a number, with the listing identity."""
@@ -63,13 +69,13 @@ def _card_fields(df: DataFrame) -> DataFrame:
 
 def listing_cards(raw: DataFrame) -> DataFrame:
     """Current card per listing: its latest priced scrape, parsed."""
-    latest = latest_per(priced_rows(raw), ["canonical_url"], LISTING_ORDER)
+    latest = latest_per(priced_rows(raw), ["canonical_url"], LISTING_ORDER, CARD_COLUMNS)
     return _card_fields(latest)
 
 
 def product_detail(raw: DataFrame) -> DataFrame:
     """Latest priced snapshot of every listing id."""
-    latest = latest_per(priced_rows(raw), ["canonical_product_id"], LISTING_ORDER)
+    latest = latest_per(priced_rows(raw), ["canonical_product_id"], LISTING_ORDER, CARD_COLUMNS)
     return _card_fields(latest).select(
         "canonical_product_id", "title", "site", "listing_url", "price", "original_price",
         "discount_pct", "in_stock", "scraped_at",
@@ -103,7 +109,7 @@ def catalog_cards(
         rows = rows.where(F.col("price") <= F.lit(float(max_price)))
     if q is not None:
         rows = rows.where(F.contains(F.lower("name"), F.lower(F.lit(q))))
-    latest = latest_per(rows, ["canonical_url"], LISTING_ORDER)
+    latest = latest_per(rows, ["canonical_url"], LISTING_ORDER, CARD_COLUMNS)
     grouped = latest.withColumn(
         "_group", card_group(F.col("store"), F.col("name"), F.col("canonical_product_id"))
     )
@@ -224,7 +230,7 @@ def compare_products(raw: DataFrame, ids: Sequence[str]) -> DataFrame:
     snaps = (
         priced_rows(raw).join(F.broadcast(slots), "canonical_product_id", "left_semi")
     )
-    latest = latest_per(snaps, ["canonical_product_id"], LISTING_ORDER)
+    latest = latest_per(snaps, ["canonical_product_id"], LISTING_ORDER, CARD_COLUMNS)
     rows = _card_fields(latest).join(F.broadcast(slots), "canonical_product_id")
     summary = rows.agg(
         F.min(F.struct("price", "slot", "canonical_product_id")).getField("canonical_product_id").alias("cheapest_id"),
@@ -337,12 +343,9 @@ def sql_round_half_up(expr: str, digits: int) -> str:
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {digits}) AS DOUBLE)"
 
 
-# Rows that agree on every ordering key are told apart by the remaining raw
-# columns (greatest first), as the Spark side does.
-_TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "name", "current_price", "price_before_discount", "discount", "stars", "availability", "product_url",
-    "image_url", "features", "sizes", "source", "store", "category", "_ingestion_run_id", "_staged_at",
-    "ingested_at", "ingestion_method", "_export_run_id"))
+# Rows that agree on every ordering key are told apart by the card columns
+# (greatest first), in the same order as the Spark jobs.
+_TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in CARD_COLUMNS[:11])
 
 PRICED_ROWS_SQL = r"""
 priced AS (
