@@ -82,7 +82,7 @@ def test_savings_rules(spark):
     raw = spark.createDataFrame([
         ("ebay", "p1", "100.00", "2026-01-01T00:00:00", "k1", "n"), ("jumia", "p2", "200.00", "2026-01-01T00:00:00", "k2", "n"),
     ], "store string, product_url string, current_price string, scraped_at string, _row_key string, name string")
-    for c in ["price_before_discount", "availability", "stars", "image_url", "category"]:
+    for c in ["price_before_discount", "availability", "stars", "image_url", "category", "discount", "source"]:
         raw = raw.withColumn(c, F.lit(None).cast("string"))
     raw = raw.withColumn("_loaded_at", F.lit(datetime(2026, 1, 1)))
     # item ids on the listings: the id is the hash of the listing URL
