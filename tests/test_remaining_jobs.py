@@ -98,3 +98,35 @@ def test_stock_model_is_a_probability_and_not_worse_than_majority(spark, medium)
     assert probs.count() == probs.select("canonical_product_id").distinct().count()
     acc = drops.stock_model_accuracy(scrape_records(spark, medium)).first()
     assert acc["test_pairs"] > 0 and acc["accuracy"] >= acc["baseline_accuracy"] - 0.02
+
+
+def test_export_cells_to_raw_rows_are_new_and_complete(spark, small):
+    from pricelens.plans import daily_run
+    from pricelens.sources.tables import RAW_COLUMNS, read
+    out = daily_run.export_cells_to_raw_job(spark, small)
+    assert out.columns == RAW_COLUMNS
+    raw_keys = {r[0] for r in scrape_records(spark, small).select("_row_key").collect()}
+    rows = out.collect()
+    assert all(r["_row_key"] not in raw_keys for r in rows)
+    assert all(r["name"] and r["name"].strip() and r["current_price"] and r["scraped_at"] for r in rows)
+    cells = read(spark, small, "cell_versions")
+    run = rows[0]["_ingestion_run_id"] if rows else None
+    assert all(r["_ingestion_run_id"] == run and r["_export_run_id"] == f"exp-{run}" for r in rows)
+    if run:
+        keys_of_run = {r[0] for r in cells.where((F.col("column_name") == "_ingestion_run_id") & (F.col("value") == run))
+                       .select("row_key").collect()}
+        assert {r["_row_key"] for r in rows} <= keys_of_run
+
+
+def test_trending_mart_periods(spark, small):
+    raw = scrape_records(spark, small)
+    mart = drops.trending_mart(raw, drops.latest_valid_time(raw)).collect()
+    by_period = {}
+    for r in mart:
+        by_period.setdefault(r["period"], []).append(r)
+    assert set(by_period) <= {"24h", "7d", "30d"}
+    for rs in by_period.values():
+        assert sorted(r["rank"] for r in rs) == list(range(1, len(rs) + 1)) and len(rs) <= 20
+        drops_sorted = [r["drop_pct"] for r in sorted(rs, key=lambda r: r["rank"])]
+        assert drops_sorted == sorted(drops_sorted, reverse=True)
+    assert len(by_period.get("24h", [])) <= len(by_period.get("7d", [])) <= len(by_period.get("30d", []))
