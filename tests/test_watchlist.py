@@ -109,3 +109,25 @@ def test_sessions_at_a_time(spark):
                                   "user_id long, email string, is_active boolean")
     assert {r[0] for r in W.active_sessions(s, users, t).collect()} == {"live", "revoked_later"}
     assert {(r[0], r[2]) for r in W.expired_sessions(s, t).collect()} == {("old", "expired"), ("old_revoked", "revoked")}
+
+
+def test_session_islands(spark):
+    from pricelens.plans.events import session_days
+    d = datetime(2026, 4, 1)
+    s = spark.createDataFrame([
+        (1, d + timedelta(hours=1), d + timedelta(hours=3), None),
+        (1, d + timedelta(hours=2), d + timedelta(hours=5), None),          # overlaps the first
+        (1, d + timedelta(hours=5), d + timedelta(hours=6), None),          # touches: same island
+        (1, d + timedelta(hours=8), d + timedelta(hours=9), None),          # separate island
+        (1, d + timedelta(hours=20), d + timedelta(hours=30), None),        # crosses midnight
+        (2, d + timedelta(hours=1), d + timedelta(hours=9), d),             # revoked before it began: never live
+        (3, d + timedelta(hours=1), d + timedelta(hours=9), d + timedelta(hours=2)),  # revoked early
+    ], "user_id long, created_at timestamp, expires_at timestamp, revoked_at timestamp")
+    got = sorted((r["_su"], r["_start"], r["_end"]) for r in session_days(s).collect())
+    assert got == [
+        (1, d + timedelta(hours=1), d + timedelta(hours=6)),
+        (1, d + timedelta(hours=8), d + timedelta(hours=9)),
+        (1, d + timedelta(hours=20), d + timedelta(hours=24)),
+        (1, d + timedelta(hours=24), d + timedelta(hours=30)),
+        (3, d + timedelta(hours=1), d + timedelta(hours=2)),
+    ]
