@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pricelens.functions.relevance import fold_text, scraper_haystack, scraper_relevant
 from pricelens.plans.dashboard import dashboard_export
 from pricelens.plans.ingest import (
-    append_staged_records, default_run, latest_cell_rows, require_staged, scrape_file_contract_check,
-    stage_scrape_files, staging_report, unknown_of_run,
+    append_to_raw_table, default_run, latest_cell_rows, new_staged_rows, require_staged,
+    scrape_file_contract_check, stage_scrape_files, staging_report, unknown_of_run,
 )
 from pricelens.plans.models import int_price_daily, latest_load_time, mart_price_trends, model_data_tests, stg_prices
 from pricelens.plans.quality import enforce_gate, gate_critical
@@ -68,8 +68,14 @@ def export_cells_to_raw_job(spark: SparkSession, base_dir: str, run_id: str | No
 
 
 def daily_batch_run(spark: SparkSession, base_dir: str, out_dir: str, run_id: str | None = None,
-                    run_ts: datetime | None = None, warn_only: bool = True) -> DataFrame:
-    """Run the whole day and return one report row per step (step, detail, rows)."""
+                    run_ts: datetime | None = None, warn_only: bool = True,
+                    raw_table: str | None = None) -> DataFrame:
+    """Run the whole day and return one report row per step (step, detail, rows).
+
+    With ``raw_table`` (a parquet folder) the run's new rows are appended to
+    that table in place; without it the given raw table is copied under
+    ``out_dir`` first, so the inputs stay untouched.
+    """
     use_utc(spark)
     out = out_dir.rstrip("/")
     files = read(spark, base_dir, "scrape_files")
@@ -84,11 +90,18 @@ def daily_batch_run(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
     for r in staging_report(spark.read.parquet(f"{out}/staged/{run_id}")).collect():
         report.append(("stage", f"{r['store']}: files {r['files']}", int(r["records"])))
 
-    raw_v1 = f"{out}/raw/v1"
-    loaded = append_staged_records(files, scrape_records(spark, base_dir), run_id, run_ts, run_ts, f"exp-{run_id}")
-    loaded.write.mode("overwrite").parquet(raw_v1)
-    raw = spark.read.parquet(raw_v1)
-    report.append(("load", "raw rows after batch load", raw.count()))
+    if raw_table is None:
+        raw_v1 = f"{out}/raw/v1"
+        scrape_records(spark, base_dir).write.mode("overwrite").parquet(raw_v1)
+    else:
+        raw_v1 = raw_table
+    current = spark.read.option("mergeSchema", "true").parquet(raw_v1)
+    new_rows = new_staged_rows(files, current, run_id, run_ts, run_ts, f"exp-{run_id}").cache()
+    counts = append_to_raw_table(new_rows, raw_v1)
+    new_rows.unpersist()
+    raw = spark.read.option("mergeSchema", "true").parquet(raw_v1)
+    report.append(("load", "rows added by the batch load", counts["rows_added"]))
+    report.append(("load", "raw rows after batch load", counts["rows_after"]))
 
     cells = read(spark, base_dir, "cell_versions")
     cell_run = latest_cell_rows(cells).agg(F.max("_ingestion_run_id")).first()[0]

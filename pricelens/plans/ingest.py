@@ -129,6 +129,13 @@ def append_staged_records(files: DataFrame, raw: DataFrame, run_id: str, run_ts:
     Record fields that the raw table does not know yet become new string
     columns, null in the existing rows.
     """
+    new_rows = new_staged_rows(files, raw, run_id, run_ts, load_ts, export_run_id)
+    return raw.unionByName(new_rows, allowMissingColumns=True)
+
+
+def new_staged_rows(files: DataFrame, raw: DataFrame, run_id: str, run_ts: datetime,
+                    load_ts: datetime, export_run_id: str) -> DataFrame:
+    """Only the run's records whose keys the raw table does not hold, in raw columns (plus new fields)."""
     rec = file_records(files)
     for f in REQUIRED_FIELDS:
         rec = rec.where(~blank(F.col(f)))
@@ -165,8 +172,7 @@ def append_staged_records(files: DataFrame, raw: DataFrame, run_id: str, run_ts:
         else:
             cols.append(F.col(c))
     cols += [F.col(f"_x_{k}").alias(k) for k in extra]
-    new_rows = first.select(*cols)
-    return raw.unionByName(new_rows, allowMissingColumns=True)
+    return first.select(*cols)
 
 
 def append_to_raw_table(new_rows: DataFrame, table_path: str) -> dict:

@@ -42,6 +42,6 @@ def test_daily_run_reports_every_step(spark, small):
     report = daily_run.daily_batch_run(spark, small, out).collect()
     steps = {r["step"] for r in report}
     assert {"contract_check", "stage", "load", "cleanup", "models", "dashboard"} <= steps
-    loaded = [r["rows"] for r in report if r["step"] == "load"][0]
-    assert loaded >= scrape_records(spark, small).count()
+    loaded = {r["detail"]: r["rows"] for r in report if r["step"] == "load"}
+    assert loaded["raw rows after batch load"] == scrape_records(spark, small).count() + loaded["rows added by the batch load"]
     assert spark.read.parquet(f"{out}/raw/v2").where(F.col("_row_key").isNull()).count() == 0
