@@ -142,13 +142,36 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= SIMILAR_PERCENT * union).select("a", "b")
 
 
-def _comparable(n: str, m: str) -> Column:
-    """Sets whose sizes alone do not rule the similarity out."""
-    return 100 * F.least(n, m) >= SIMILAR_PERCENT * F.greatest(n, m)
+def _comparable() -> Column:
+    """Whether two sets can be similar enough, by their sizes and by how many shingles either shares with anyone.
+
+    Similar sets have at least ``p / (100 + p)`` of their summed sizes in common.
+    """
+    needed = SIMILAR_PERCENT * (F.col("n") + F.col("n_b"))
+    return (100 + SIMILAR_PERCENT) * F.least("found", "found_b") >= needed
+
+
+def _still_apart(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    apart = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return settle(members.join(apart.select("key"), "key", "left_semi"), "dup-buckets")
+
+
+def _able_to_link(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with ``found``, how many of a set's shingles any other member has, without those that have too few.
+
+    Near copies that were edited too much share little of what they changed
+    with anyone; this tells without comparing them with every other copy.
+    """
+    shingles = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("s"))
+    single = shingles.groupBy("s").agg(F.count("*").alias("times"), F.min("node").alias("node")).where("times = 1")
+    alone = single.groupBy("node").agg(F.count("*").alias("alone"))
+    counted = members.join(alone, "node", "left").withColumn("found", F.col("n") - F.coalesce("alone", F.lit(0)))
+    return counted.drop("alone").where(100 * F.col("found") >= SIMILAR_PERCENT * F.col("n"))
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Links that connect every similar pair of ``members(key, node, n, c)`` within a key, directly or by a chain.
+    """Links that connect every similar pair of ``members(key, node, n, found, c)`` within a key, directly or by a chain.
 
     A leader leaves its bucket once it has been compared with all members
     that are not connected with it; a bucket is done when one component is left.
@@ -161,8 +184,9 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             state = members.join(connected_components(found), "node", "left").withColumn(
                 "component", F.coalesce("component", "node")
             )
-        apart = state.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        state = settle(state.join(apart.select("key"), "key", "left_semi"), "dup-buckets")
+        state = _still_apart(state)
+        if round_ == 1:
+            state = _still_apart(_able_to_link(state, sets))
         buckets = state.groupBy("key").count()
         n_members, n_pairs = buckets.agg(F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
         if not n_members:
@@ -177,19 +201,19 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             if not round_:
                 rank = F.col("met")
                 ranked = state.join(state.groupBy("node").agg(F.sum("c").alias("met")), "node")
-            best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "component")).alias("m"))
-            other = best.select("key", "m.node", "m.n", "m.component")
-        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
+            best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "found", "component")).alias("m"))
+            other = best.select("key", "m.node", "m.n", "m.found", "m.component")
+        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "found", "component")])
         pairs = (
             state.join(other, "key")
-            .where((F.col("component") != F.col("component_b")) & _comparable("n", "n_b"))
+            .where((F.col("component") != F.col("component_b")) & _comparable() & (F.lit(not last) | (F.col("node") < F.col("node_b"))))
             .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
         )
         new = settle(_linked(pairs, sets), "dup-links")
         found = new if found is None else found.union(new)
         if last:
             break
-        members = state.join(other, "key").where("node != node_b").select("key", "node", "n", "c")
+        members = state.join(other, "key").where("node != node_b").select("key", "node", "n", "found", "c")
     return found
 
 
@@ -226,7 +250,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "dup-sets",
     )
     groups = worded.groupBy("node").agg(F.min("doc_id").alias("smallest"))
-    links = _links(members.select("key", "node", "n", "c"), sets)
+    links = _links(members.select("key", "node", "n", F.col("n").alias("found"), "c"), sets)
     if links is not None:
         linked = groups.join(connected_components(links), "node")
         names = linked.groupBy("component").agg(F.min("smallest").alias("name"))
