@@ -44,15 +44,3 @@ def earliest_per(
     ordered = [_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
     best = F.min(F.struct(*ordered, F.struct(*[F.col(c) for c in payload]).alias("_p")))
     return df.groupBy(*keys).agg(best.alias("_m")).select(*keys, "_m._p.*")
-
-
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the join to Spark.
-
-    Used for per-group summaries (fences, offsets) whose size depends on the
-    number of groups rather than on the data volume.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

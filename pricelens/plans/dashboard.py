@@ -225,7 +225,7 @@ def dashboard_export(raw: DataFrame, generated_at: datetime, out_dir: str | None
     for name, df in payloads.items():
         env = df.agg(F.collect_list(F.struct(*df.columns)).alias("data")).select(
             F.lit(generated_at.isoformat()).alias("generated_at"), "data")
-        env.coalesce(1).write.mode("overwrite").json(f"{base}/json/{name}")
+        env.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/json/{name}")
         df.withColumn("generated_at", F.lit(generated_at)).write.mode(mode).parquet(f"{base}/tables/{name}")
     manifest = manifest.cache()
     files = [f"json/{n}" for n in payloads]

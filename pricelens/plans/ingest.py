@@ -17,12 +17,12 @@ from pricelens.functions.ingest_keys import batch_row_key, blank_to_null, resolv
 from pricelens.functions.listings import canonical_id
 from pricelens.functions.prices import first_number
 from pricelens.functions.text import clean_key
-from pricelens.functions.times import ISO_DATE_OR_TIME, parse_iso
+from pricelens.functions.times import parse_iso
 from pricelens.sources.files import (
     REQUIRED_FIELDS, blank, field, file_elements, file_records, is_object, parse_inbox, product_files,
     record_keys,
 )
-from pricelens.sources.tables import RAW_COLUMNS, read, scrape_records
+from pricelens.sources.tables import RAW_COLUMNS, exists, read, scrape_records
 from pricelens.session import use_utc
 
 MAX_LISTED_ERRORS = 5
@@ -41,10 +41,10 @@ KEY_TYPES = ["product_url", "image_url", "name"]
 def scrape_file_contract_check(files: DataFrame) -> DataFrame:
     """Per product file: number of contract errors, the first five, and ok."""
     pf = product_files(files)
-    arr = F.try_variant_get("doc", "$", "array<variant>")
     file_level = pf.select(
         "file_path",
-        F.when(F.col("doc").isNull(), F.lit("invalid json")).when(arr.isNull(), F.lit("not an array")).alias("_ferr"),
+        F.when(F.col("records").isNotNull(), F.lit(None).cast("string"))
+        .when(F.get_json_object("body", "$").isNull(), F.lit("invalid json")).otherwise(F.lit("not an array")).alias("_ferr"),
     )
     el = file_elements(files)
     e = F.col("elem")
@@ -56,7 +56,7 @@ def scrape_file_contract_check(files: DataFrame) -> DataFrame:
     price_txt, time_txt = texts["current_price"], texts["scraped_at"]
     errs.append(F.when(is_object(e) & ~blank(price_txt) & first_number(price_txt).isNull(),
                        F.concat(F.lit("item "), i, F.lit(": bad price"))))
-    errs.append(F.when(is_object(e) & ~blank(time_txt) & ~F.trim(time_txt).rlike(ISO_DATE_OR_TIME),
+    errs.append(F.when(is_object(e) & ~blank(time_txt) & parse_iso(time_txt).isNull(),
                        F.concat(F.lit("item "), i, F.lit(": bad date"))))
     per_el = el.select("file_path", "record_index", F.array_compact(F.array(*errs)).alias("errs")) \
         .withColumn("n", F.size("errs")).where(F.col("n") > 0)
@@ -144,7 +144,7 @@ def new_staged_rows(files: DataFrame, raw: DataFrame, run_id: str, run_ts: datet
                         F.col("product_url"), F.col("image_url"), F.col("scraped_at"), run_ts)
     s = s.withColumn("_row_key", key)
     extra = [k for k in record_keys(s) if k not in RAW_COLUMNS]
-    s = s.select(*[c for c in s.columns if c != "elem"], *[field(F.col("elem"), k).alias(f"_x_{k}") for k in extra])
+    s = s.select(*[c for c in s.columns if c != "elem"], *[field(F.col("elem"), k).alias(f"_x{i}") for i, k in enumerate(extra)])
     loaded = raw.select("_row_key").where(F.col("_row_key").isNotNull()).distinct()
     fresh = s.join(loaded, "_row_key", "left_anti")
     from pricelens.operators.latest import earliest_per
@@ -171,17 +171,14 @@ def new_staged_rows(files: DataFrame, raw: DataFrame, run_id: str, run_ts: datet
             cols.append(F.lit(export_run_id).alias(c))
         else:
             cols.append(F.col(c))
-    cols += [F.col(f"_x_{k}").alias(k) for k in extra]
+    cols += [F.col(f"_x{i}").alias(k) for i, k in enumerate(extra)]
     return first.select(*cols)
 
 
 def append_to_raw_table(new_rows: DataFrame, table_path: str) -> dict:
     """Append rows to the raw parquet table (schema grows additively); report counts."""
     spark = new_rows.sparkSession
-    try:
-        before = spark.read.option("mergeSchema", "true").parquet(table_path).count()
-    except Exception:
-        before = 0
+    before = spark.read.option("mergeSchema", "true").parquet(table_path).count() if exists(spark, table_path) else 0
     added = new_rows.count()
     new_rows.write.mode("append").parquet(table_path)
     after = spark.read.option("mergeSchema", "true").parquet(table_path).count()
@@ -262,7 +259,9 @@ def backfill_report(backfilled: DataFrame) -> DataFrame:
 
 def latest_cell_rows(cells: DataFrame) -> DataFrame:
     """Wide rows from the newest version of each cell (partial aggregation per cell)."""
-    newest = cells.where(F.col("column_name").isin(CELL_COLUMNS)).groupBy("row_key", "column_name").agg(
+    # Other columns fall into one unnamed cell, so a key that has nothing else still gets its row.
+    known = cells.withColumn("column_name", F.when(F.col("column_name").isin(CELL_COLUMNS), F.col("column_name")))
+    newest = known.groupBy("row_key", "column_name").agg(
         F.max(F.struct("version_ts", "value")).getField("value").alias("value"))
     wide = newest.groupBy("row_key").pivot("column_name", CELL_COLUMNS).agg(F.first("value"))
     return wide.withColumn("store", F.coalesce("store", "source")).select("row_key", *CELL_COLUMNS)

@@ -186,7 +186,7 @@ _SUFFIX_RE = re.compile(re.escape(NEW_WINDOW_SUFFIX.lower()))
 def _fold_one(s):
     if s is None:
         return None
-    d = unicodedata.normalize("NFKD", s.lower())
+    d = unicodedata.normalize("NFD", s.lower())
     d = "".join(ch for ch in d if not unicodedata.combining(ch))
     return " ".join(d.split())
 

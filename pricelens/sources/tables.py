@@ -31,3 +31,14 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def scrape_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read(spark, base_dir, "scrape_records")
+
+
+def located(spark: SparkSession, path: str):
+    """The path's file system and the path in it, for local paths and any URI that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, place = located(spark, path)
+    return file_system.exists(place)

@@ -21,6 +21,7 @@ from pricelens.plans.events import (
 )
 from pricelens.session import new_work_dir, ship_package, use_utc
 from pricelens.sources.tables import read
+from pricelens.sources.tables import exists
 from pricelens.streaming.common import run_to_completion, stream_table
 
 # Columns carried through the cooldown so each micro-batch can write its
@@ -116,11 +117,9 @@ def price_event_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the stream into a fresh folder under the checkpoint folder and read its alerts."""
     out = new_work_dir(spark, "price-event-alerts")
     paths = run_price_event_alerts(spark, base_dir, out)
-    try:
-        return spark.read.parquet(paths["alerts"]).select(*ALERT_COLUMNS)
-    except Exception:
-        schema = alert_rows(spark.createDataFrame([], _detail_schema())).schema
-        return spark.createDataFrame([], schema)
+    if not exists(spark, paths["alerts"]):
+        return spark.createDataFrame([], alert_rows(spark.createDataFrame([], _detail_schema())).schema)
+    return spark.read.parquet(paths["alerts"]).select(*ALERT_COLUMNS)
 
 
 def _detail_schema():

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.sources.tables import table_path
+from pricelens.sources.tables import located, table_path
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a parquet table as a stream with the table's declared schema."""
-    import os
-
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    file_system, place = located(spark, path)
+    if file_system.getFileStatus(place).isDirectory():
         return reader.load(path)
     # A single-file table: watch its folder for files of that name.
-    folder, file_name = os.path.split(path)
+    folder, _, file_name = path.rpartition("/")
     return reader.option("pathGlobFilter", file_name).load(folder)
 
 
@@ -30,9 +29,3 @@ def run_to_completion(query) -> None:
     if err is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
 
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)

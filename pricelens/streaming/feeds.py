@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.plans.events import drop_feed_rows, newest, recent_event_rows
 from pricelens.session import new_work_dir, use_utc
+from pricelens.sources.tables import exists
 from pricelens.streaming.common import run_to_completion, stream_table
 
 
@@ -21,11 +22,8 @@ def run_feed(spark: SparkSession, base_dir: str, out_dir: str, rows_of, k: int)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = rows_of(batch)
-        try:
-            kept = spark.read.parquet(f"{state_dir}/v={batch_id - 1}").drop("rank")
-            merged = kept.unionByName(incoming)
-        except Exception:
-            merged = incoming
+        before = f"{state_dir}/v={batch_id - 1}"
+        merged = spark.read.parquet(before).drop("rank").unionByName(incoming) if exists(spark, before) else incoming
         # Each batch writes a new version; a replayed batch rewrites the same version.
         newest(merged, k).write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pricelens.functions.ingest_keys import resolve_category, resolve_source, stream_row_key
 from pricelens.session import new_work_dir, use_utc
 from pricelens.sources.files import field, parse_inbox, variant_text
+from pricelens.sources.tables import exists
 from pricelens.streaming.common import run_to_completion, stream_table
 
 CELL_SCHEMA = T.StructType([
@@ -72,13 +73,12 @@ def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
         parse_inbox(batch).where(F.col("reason").isNotNull()).select("message_id", "received_at", "reason") \
             .write.mode("overwrite").parquet(f"{paths['rejected']}/batch={batch_id}")
         new = first_arrival_cells(message_cells(batch)).withColumn("key_bucket", key_bucket(F.col("row_key")))
-        try:
-            stored = (spark.read.parquet(paths["cells"]).where(F.col("batch") != batch_id)
-                      .select("key_bucket", "row_key").distinct())
+        if exists(spark, paths["cells"]):
             # Keys stored by earlier batches; the bucket equality lets Spark prune store partitions.
+            layout = T.StructType([*CELL_SCHEMA.fields, new.schema["key_bucket"], T.StructField("batch", T.LongType())])
+            stored = (spark.read.schema(layout).parquet(paths["cells"]).where(F.col("batch") != batch_id)
+                      .select("key_bucket", "row_key").distinct())
             new = new.join(stored, ["key_bucket", "row_key"], "left_anti")
-        except Exception:
-            pass
         new.select("row_key", "column_name", "version_ts", "value", "key_bucket") \
             .write.mode("overwrite").partitionBy("key_bucket").parquet(f"{paths['cells']}/batch={batch_id}")
         batch.unpersist()
@@ -90,10 +90,9 @@ def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select("row_key", "column_name", "version_ts", "value")
-    except Exception:
+    if not exists(spark, path):
         return spark.createDataFrame([], CELL_SCHEMA)
+    return spark.read.schema(CELL_SCHEMA).parquet(path).select("row_key", "column_name", "version_ts", "value")
 
 
 def inbox_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
