@@ -157,8 +157,9 @@ def sanitised(docs: DataFrame) -> DataFrame:
         F.array_sort(F.concat("base", "terms")).alias("_spans"),
     ).where("size(_spans) > 0").dropDuplicates(["_id", "_key"])
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"])
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
-    return docs.join(found, same, "left").withColumn("text", clean).select(docs.columns)
+    spans = found["_spans"]
+    clean = F.when(spans.isNull(), docs["text"]).otherwise(masked(docs["text"], spans))
+    return docs.join(found, same, "left").select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:

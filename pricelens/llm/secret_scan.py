@@ -29,8 +29,9 @@ PATTERNS = [
 TOKEN = Pattern("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+", None, lambda m: F.length(m) >= 16)
 FIRST, LAST = ord("+"), ord("z")
 WIDTH = LAST - FIRST + 1
-# Mean log-likelihood ratio per pair of neighbouring characters from which a token counts as random.
-RANDOM_FROM = 1.0
+# Mean log-likelihood ratio per pair of neighbouring characters from which a token counts as random:
+# for the shortest token, over 1,800 times likelier as a random string than as an ordinary one.
+RANDOM_FROM = 0.5
 
 
 def _pair_counts(docs: DataFrame) -> DataFrame:
