@@ -8,8 +8,10 @@ shingle sets.
 
 A group of thousands of near copies is not compared pair by pair.  In every
 band bucket the members are compared with one leader; members that are
-already connected need no comparison any more, and what stays apart after a
-few leaders is compared with everything left in its bucket.
+already connected need no comparison any more.  What stays apart in large
+buckets is dealt anew by its rarest shingles, so that a passage common to
+thousands of different texts does not bring them together, and is compared
+with everything left there after a few more leaders.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
@@ -143,12 +145,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _comparable() -> Column:
-    """Whether two sets can be similar enough, by their sizes and by how many shingles either shares with anyone.
+    """Whether two sets can be similar enough, by their sizes and by how many shingles either has left to share.
 
     Similar sets have at least ``p / (100 + p)`` of their summed sizes in common.
     """
     needed = SIMILAR_PERCENT * (F.col("n") + F.col("n_b"))
-    return (100 + SIMILAR_PERCENT) * F.least("found", "found_b") >= needed
+    return (100 + SIMILAR_PERCENT) * F.least("rest", "rest_b") >= needed
 
 
 def _still_apart(members: DataFrame) -> DataFrame:
@@ -157,21 +159,25 @@ def _still_apart(members: DataFrame) -> DataFrame:
     return settle(members.join(apart.select("key"), "key", "left_semi"), "dup-buckets")
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` with ``found``, how many of a set's shingles any other member has, without those that have too few.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The same members in buckets by their rarest shingles instead of their bands.
 
-    Near copies that were edited too much share little of what they changed
-    with anyone; this tells without comparing them with every other copy.
+    With the shingles of every set in one order, rarest first, two similar
+    sets share one of the first quarter.  A passage that thousands of
+    otherwise different texts hold then no longer brings them together.
+    ``rest`` counts a set's shingles from the bucket's own one on; of two
+    sets, the first common one leaves enough of them on either side.
     """
-    shingles = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("s"))
-    single = shingles.groupBy("s").agg(F.count("*").alias("times"), F.min("node").alias("node")).where("times = 1")
-    alone = single.groupBy("node").agg(F.count("*").alias("alone"))
-    counted = members.join(alone, "node", "left").withColumn("found", F.col("n") - F.coalesce("alone", F.lit(0)))
-    return counted.drop("alone").where(100 * F.col("found") >= SIMILAR_PERCENT * F.col("n"))
+    nodes = members.select("node", "n", "component").distinct()
+    shingles = sets.join(nodes, "node").select("node", "n", "component", F.explode("shingles").alias("key"))
+    shared = settle(shingles.groupBy("key").agg(F.count("*").alias("c")).where("c > 1"), "dup-shared-shingles")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("c", F.lit(1)), "key"))
+    ordered = shingles.join(shared, "key", "left").withColumn("rest", F.col("n") - place + 1)
+    return ordered.where((100 * F.col("rest") >= SIMILAR_PERCENT * F.col("n")) & F.col("c").isNotNull())
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Links that connect every similar pair of ``members(key, node, n, found, c)`` within a key, directly or by a chain.
+    """Links that connect every similar pair of ``members(key, node, n, rest, c)`` within a key, directly or by a chain.
 
     A leader leaves its bucket once it has been compared with all members
     that are not connected with it; a bucket is done when one component is left.
@@ -186,9 +192,10 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             )
         state = _still_apart(state)
         if round_ == 1:
-            state = _still_apart(_able_to_link(state, sets))
-        buckets = state.groupBy("key").count()
-        n_members, n_pairs = buckets.agg(F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
+            state = _still_apart(_by_rare_shingles(state, sets))
+        parts = state.groupBy("key", "component").count()
+        buckets = parts.groupBy("key").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("joined"))
+        n_members, n_pairs = buckets.agg(F.sum("m"), F.sum(F.col("m") * F.col("m") - F.col("joined"))).first()
         if not n_members:
             break
         last = round_ == LEADER_ROUNDS or n_pairs <= PAIRS_PER_MEMBER * n_members
@@ -201,9 +208,9 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             if not round_:
                 rank = F.col("met")
                 ranked = state.join(state.groupBy("node").agg(F.sum("c").alias("met")), "node")
-            best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "found", "component")).alias("m"))
-            other = best.select("key", "m.node", "m.n", "m.found", "m.component")
-        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "found", "component")])
+            best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "rest", "component")).alias("m"))
+            other = best.select("key", "m.node", "m.n", "m.rest", "m.component")
+        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "component")])
         pairs = (
             state.join(other, "key")
             .where((F.col("component") != F.col("component_b")) & _comparable() & (F.lit(not last) | (F.col("node") < F.col("node_b"))))
@@ -213,7 +220,7 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
         found = new if found is None else found.union(new)
         if last:
             break
-        members = state.join(other, "key").where("node != node_b").select("key", "node", "n", "found", "c")
+        members = state.join(other, "key").where("node != node_b").select("key", "node", "n", "rest", "c")
     return found
 
 
@@ -250,7 +257,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "dup-sets",
     )
     groups = worded.groupBy("node").agg(F.min("doc_id").alias("smallest"))
-    links = _links(members.select("key", "node", "n", F.col("n").alias("found"), "c"), sets)
+    links = _links(members.select("key", "node", "n", F.col("n").alias("rest"), "c"), sets)
     if links is not None:
         linked = groups.join(connected_components(links), "node")
         names = linked.groupBy("component").agg(F.min("smallest").alias("name"))

@@ -73,13 +73,15 @@ def test_tokens_equal_the_library(spark):
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.n_tokens == len(ids) and r.decoded == library.decode(ids)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("common_words", [0, 90])
+def test_near_duplicates_equal_all_pairs(spark, common_words):
     r = random.Random(3)
-    texts = {}
+    texts, common = {}, prose(99, common_words)
     for i in range(240):
         words = prose(i % 12, 80).split()
         for _ in range(r.choice([0, 1, 2, 4, 9])):
             words[r.randrange(len(words))] = r.choice(WORDS)
+        words = [*common.split(), *words]
         texts[i] = " ".join(words).upper() if i % 7 == 0 else " ".join(words)
 
     def shingles(text):
