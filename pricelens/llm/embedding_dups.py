@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
 from pricelens.llm.shared import settle
+from pricelens.session import ship_package
 from pricelens.sources.tables import read
 
 LEAST_COSINE = 0.93
@@ -193,6 +194,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     that are null, empty, zero or hold null or non-finite numbers, and those
     without a label, link with nothing; so do vectors of different length.
     """
+    ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.withColumn("norm", F.when(finite, F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))))

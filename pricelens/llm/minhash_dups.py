@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 # At a similarity of 0.75, 32 bands of 4 coordinates miss a pair once in about 200,000 times.
 BANDS, ROWS = 32, 4
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 PAIRS_PER_MEMBER = 8
 
 _rng = np.random.default_rng(20240229)
@@ -173,7 +173,8 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     shared = settle(shingles.groupBy("key").agg(F.count("*").alias("c")).where("c > 1"), "dup-shared-shingles")
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("c", F.lit(1)), "key"))
     ordered = shingles.join(shared, "key", "left").withColumn("rest", F.col("n") - place + 1)
-    return ordered.where((100 * F.col("rest") >= SIMILAR_PERCENT * F.col("n")) & F.col("c").isNotNull())
+    first = ordered.where((100 * F.col("rest") >= SIMILAR_PERCENT * F.col("n")) & F.col("c").isNotNull())
+    return settle(first, "dup-rare-shingles")
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
@@ -187,10 +188,10 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
         if found is None:
             state = members.withColumn("component", F.col("node"))
         else:
-            state = members.join(connected_components(found), "node", "left").withColumn(
-                "component", F.coalesce("component", "node")
+            state = _still_apart(
+                members.join(connected_components(found), "node", "left")
+                .withColumn("component", F.coalesce("component", "node"))
             )
-        state = _still_apart(state)
         if round_ == 1:
             state = _still_apart(_by_rare_shingles(state, sets))
         parts = state.groupBy("key", "component").count()
@@ -209,7 +210,7 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
                 rank = F.col("met")
                 ranked = state.join(state.groupBy("node").agg(F.sum("c").alias("met")), "node")
             best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "rest", "component")).alias("m"))
-            other = best.select("key", "m.node", "m.n", "m.rest", "m.component")
+            other = settle(best.select("key", "m.node", "m.n", "m.rest", "m.component"), "dup-leaders")
         other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "component")])
         pairs = (
             state.join(other, "key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.session import new_work_dir
+from pricelens.session import new_work_dir, ship_package
 
 TEXTS_PER_BATCH = 1000
 
@@ -21,5 +21,6 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def text_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers in batches that stay small when texts are long."""
+    """Hand texts to Python workers that know this package, in batches that stay small when texts are long."""
+    ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
