@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "u").where("v != m").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         edges = settle(smaller.union(least.select("u", "m")).distinct(), "component-links")
     return edges.toDF("node", "component").union(edges.select("lo", "lo").distinct())
+
+
+def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node that the links ``i - j`` lead to."""
+    label = np.arange(n)
+    while True:
+        new = label.copy()
+        np.minimum.at(new, i, label[j])
+        np.minimum.at(new, j, label[i])
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new

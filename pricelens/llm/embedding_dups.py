@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.components import connected_components
+from pricelens.llm.components import connected_components, smallest_reachable
 from pricelens.llm.shared import settle
 from pricelens.session import ship_package
 from pricelens.sources.tables import read
@@ -108,19 +108,6 @@ def linked_rows(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return i[near], j[near]
 
 
-def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node that the links ``i - j`` lead to."""
-    label = np.arange(n)
-    while True:
-        new = label.copy()
-        np.minimum.at(new, i, label[j])
-        np.minimum.at(new, j, label[i])
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

@@ -7,11 +7,10 @@ Documents that agree in a band of coordinates are compared on their full
 shingle sets.
 
 A group of thousands of near copies is not compared pair by pair.  In every
-band bucket the members are compared with one leader; members that are
-already connected need no comparison any more.  What stays apart in large
-buckets is dealt anew by its rarest shingles, so that a passage common to
-thousands of different texts does not bring them together, and is compared
-with everything left there after a few more leaders.
+band bucket the members are compared with a few leaders, one after another;
+members that are already connected need no comparison any more.  What stays
+apart is gathered in tiles of members with similar set sizes.  A pair of tiles
+is compared at once and returns one link for each component that it connects.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.components import connected_components
+from pricelens.llm.components import connected_components, smallest_reachable
 from pricelens.llm.shared import settle, text_batches
 from pricelens.sources.tables import read
 
@@ -33,7 +32,15 @@ SIMILAR_PERCENT = 75
 # At a similarity of 0.75, 32 bands of 4 coordinates miss a pair once in about 200,000 times.
 BANDS, ROWS = 32, 4
 LEADER_ROUNDS = 2
-PAIRS_PER_MEMBER = 8
+TILE_MEMBERS, TILE_SHINGLES = 256, 1 << 18
+TILE_PAIRS_PER_BATCH = 8
+TILE = (
+    "key long, tile binary, low long, high long, only binary, components array<binary>, sizes array<long>, shingles binary"
+)
+_ARROW_TILE = pa.schema(
+    [("key", pa.int64()), ("tile", pa.binary()), ("low", pa.int64()), ("high", pa.int64()), ("only", pa.binary()),
+     ("components", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int64())), ("shingles", pa.binary())]
+)
 
 _rng = np.random.default_rng(20240229)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -144,85 +151,127 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= SIMILAR_PERCENT * union).select("a", "b")
 
 
-def _comparable() -> Column:
-    """Whether two sets can be similar enough, by their sizes and by how many shingles either has left to share.
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather sorted rows ``(key, n, node, component, shingles)`` into tiles of one bucket."""
+    def tile(rows: list[tuple]) -> dict:
+        components = sorted({r[3] for r in rows})
+        return {
+            "key": rows[0][0], "tile": rows[0][2], "low": rows[0][1], "high": rows[-1][1],
+            "only": components[0] if len(components) == 1 else None, "components": [r[3] for r in rows],
+            "sizes": [r[1] for r in rows], "shingles": np.concatenate([r[4] for r in rows]).tobytes(),
+        }
 
-    Similar sets have at least ``p / (100 + p)`` of their summed sizes in common.
-    """
-    needed = SIMILAR_PERCENT * (F.col("n") + F.col("n_b"))
-    return (100 + SIMILAR_PERCENT) * F.least("rest", "rest_b") >= needed
-
-
-def _still_apart(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    apart = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    return settle(members.join(apart.select("key"), "key", "left_semi"), "dup-buckets")
-
-
-def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The same members in buckets by their rarest shingles instead of their bands.
-
-    With the shingles of every set in one order, rarest first, two similar
-    sets share one of the first quarter.  A passage that thousands of
-    otherwise different texts hold then no longer brings them together.
-    ``rest`` counts a set's shingles from the bucket's own one on; of two
-    sets, the first common one leaves enough of them on either side.
-    """
-    nodes = members.select("node", "n", "component").distinct()
-    shingles = sets.join(nodes, "node").select("node", "n", "component", F.explode("shingles").alias("key"))
-    shared = settle(shingles.groupBy("key").agg(F.count("*").alias("c")).where("c > 1"), "dup-shared-shingles")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("c", F.lit(1)), "key"))
-    ordered = shingles.join(shared, "key", "left").withColumn("rest", F.col("n") - place + 1)
-    first = ordered.where((100 * F.col("rest") >= SIMILAR_PERCENT * F.col("n")) & F.col("c").isNotNull())
-    return settle(first, "dup-rare-shingles")
-
-
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Links that connect every similar pair of ``members(key, node, n, rest, c)`` within a key, directly or by a chain.
+    waiting: list[tuple] = []
+    held = 0
+    for batch in batches:
+        done = []
+        columns = [c.to_pylist() for c in batch.columns[:4]]
+        for *row, shingles in zip(*columns, (v.values.to_numpy() for v in batch.column(4))):
+            full = len(waiting) == TILE_MEMBERS or held + len(shingles) > TILE_SHINGLES
+            if waiting and (full or waiting[0][0] != row[0]):
+                done.append(tile(waiting))
+                waiting, held = [], 0
+            waiting.append((*row, shingles))
+            held += len(shingles)
+        yield pa.RecordBatch.from_pylist(done, _ARROW_TILE)
+    if waiting:
+        yield pa.RecordBatch.from_pylist([tile(waiting)], _ARROW_TILE)
+
+
+def common_counts(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each of ``b``; ``of_a`` and ``of_b`` name the set of a shingle."""
+    counts = np.zeros((of_a[-1] + 1, of_b[-1] + 1), np.float32)
+    shared = np.intersect1d(a, b)
+    for at in range(0, len(shared), 4096):
+        part = shared[at : at + 4096]
+        held = []
+        for values, owner in ((a, of_a), (b, of_b)):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[place] == values
+            rows = np.zeros((owner[-1] + 1, len(part)), np.float32)
+            rows[owner[hit], place[hit]] = 1
+            held.append(rows)
+        counts += held[0] @ held[1].T
+    return counts.astype(np.int64)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = [], []
+        for row in batch.to_pylist():
+            sizes, sizes_b = np.array(row["sizes"]), np.array(row["sizes_b"])
+            common = common_counts(
+                np.frombuffer(row["shingles"], np.int64), np.repeat(np.arange(len(sizes)), sizes),
+                np.frombuffer(row["shingles_b"], np.int64), np.repeat(np.arange(len(sizes_b)), sizes_b),
+            )
+            i, j = np.nonzero(100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes_b - common))
+            names = sorted({*row["components"], *row["components_b"]})
+            place = {name: k for k, name in enumerate(names)}
+            of_a, of_b = (np.array([place[c] for c in row[k]]) for k in ("components", "components_b"))
+            least = smallest_reachable(len(names), of_a[i], of_b[j])
+            moved = np.flatnonzero(least != np.arange(len(names)))
+            left += [names[k] for k in moved]
+            right += [names[least[k]] for k in moved]
+        yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
+
+
+def _tile_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the components of ``members(key, node, n, component)`` that hold similar sets of one bucket."""
+    spark = members.sparkSession
+    rows = members.join(sets, "node").select("key", "n", "node", "component", "shingles")
+    order = ["key", "n", "node"]
+    tiles = settle(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_tiles, TILE), "dup-tiles")
+    other = tiles.select("key", *[F.col(c).alias(f"{c}_b") for c in tiles.columns if c != "key"])
+    near_sizes = (100 * F.col("high") >= SIMILAR_PERCENT * F.col("low_b")) & (100 * F.col("high_b") >= SIMILAR_PERCENT * F.col("low"))
+    apart = F.col("only").isNull() | F.col("only_b").isNull() | (F.col("only") != F.col("only_b"))
+    pairs = tiles.join(other, "key").where((F.col("tile") <= F.col("tile_b")) & near_sizes & apart)
+    content = ["components", "sizes", "shingles", "components_b", "sizes_b", "shingles_b"]
+    # A row holds two tiles, so a worker gets a few rows at a time.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(TILE_PAIRS_PER_BATCH))
+    try:
+        return settle(pairs.select(content).mapInArrow(_compare, "a binary, b binary"), "dup-links")
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members, with their components by the links found, of buckets that hold more than one component."""
+    named = members.join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return settle(named.join(apart.select("key"), "key", "left_semi"), "dup-buckets")
+
+
+def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect every similar pair of ``members(key, node, n, c)`` within a key, directly or by a chain.
 
     A leader leaves its bucket once it has been compared with all members
     that are not connected with it; a bucket is done when one component is left.
     """
-    found = None
-    for round_ in range(LEADER_ROUNDS + 1):
-        if found is None:
-            state = members.withColumn("component", F.col("node"))
-        else:
-            state = _still_apart(
-                members.join(connected_components(found), "node", "left")
-                .withColumn("component", F.coalesce("component", "node"))
-            )
-        if round_ == 1:
-            state = _still_apart(_by_rare_shingles(state, sets))
-        parts = state.groupBy("key", "component").count()
-        buckets = parts.groupBy("key").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("joined"))
-        n_members, n_pairs = buckets.agg(F.sum("m"), F.sum(F.col("m") * F.col("m") - F.col("joined"))).first()
-        if not n_members:
-            break
-        last = round_ == LEADER_ROUNDS or n_pairs <= PAIRS_PER_MEMBER * n_members
-        if last:
-            other = state
-        else:
-            # First the member leads that meets most others over all buckets, later another one in every bucket.
-            rank = F.xxhash64("key", "node", F.lit(round_))
-            ranked = state
-            if not round_:
-                rank = F.col("met")
-                ranked = state.join(state.groupBy("node").agg(F.sum("c").alias("met")), "node")
-            best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "rest", "component")).alias("m"))
-            other = settle(best.select("key", "m.node", "m.n", "m.rest", "m.component"), "dup-leaders")
-        other = other.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "component")])
+    state, found = members.withColumn("component", F.col("node")), None
+    for round_ in range(LEADER_ROUNDS):
+        # First the member leads that meets most others over all buckets, later another one in every bucket.
+        rank = F.xxhash64("key", "node", F.lit(round_))
+        ranked = state
+        if not round_:
+            rank = F.col("met")
+            ranked = state.join(state.groupBy("node").agg(F.sum("c").alias("met")), "node")
+        best = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("r"), "node", "n", "component")).alias("m"))
+        leaders = settle(
+            best.select("key", F.col("m.node").alias("node_b"), F.col("m.n").alias("n_b"), F.col("m.component").alias("component_b")),
+            "dup-leaders",
+        )
+        near_size = 100 * F.least("n", "n_b") >= SIMILAR_PERCENT * F.greatest("n", "n_b")
         pairs = (
-            state.join(other, "key")
-            .where((F.col("component") != F.col("component_b")) & _comparable() & (F.lit(not last) | (F.col("node") < F.col("node_b"))))
+            state.join(leaders, "key").where((F.col("component") != F.col("component_b")) & near_size)
             .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
         )
         new = settle(_linked(pairs, sets), "dup-links")
         found = new if found is None else found.union(new)
-        if last:
-            break
-        members = state.join(other, "key").where("node != node_b").select("key", "node", "n", "rest", "c")
-    return found
+        left = state.join(leaders, "key").where("node != node_b").select("key", "node", "n", "c")
+        state = _still_apart(left, found)
+    return found.union(_tile_links(state, sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -258,12 +307,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "dup-sets",
     )
     groups = worded.groupBy("node").agg(F.min("doc_id").alias("smallest"))
-    links = _links(members.select("key", "node", "n", F.col("n").alias("rest"), "c"), sets)
-    if links is not None:
-        linked = groups.join(connected_components(links), "node")
-        names = linked.groupBy("component").agg(F.min("smallest").alias("name"))
-        linked = linked.join(names, "component").select("node", "name")
-        groups = groups.join(linked, "node", "left").select("node", F.coalesce("name", "smallest").alias("smallest"))
+    links = _links(members.select("key", "node", "n", "c"), sets)
+    linked = groups.join(connected_components(links), "node")
+    names = linked.groupBy("component").agg(F.min("smallest").alias("name"))
+    linked = linked.join(names, "component").select("node", "name")
+    groups = groups.join(linked, "node", "left").select("node", F.coalesce("name", "smallest").alias("smallest"))
     return (
         sketches.drop("bands").join(groups, "node", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")))
