@@ -47,7 +47,8 @@ def priced_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _card_fields(df: DataFrame) -> DataFrame:
+def card_fields(df: DataFrame, *others: Column | str) -> DataFrame:
+    """Parsed card of raw rows; ``others`` are further columns to keep."""
     title = clean_title(F.col("name"))
     original = whole_cast(F.col("price_before_discount"))
     return df.select(
@@ -64,19 +65,20 @@ def _card_fields(df: DataFrame) -> DataFrame:
         in_stock(F.col("availability")).alias("in_stock"),
         map_category(F.col("category")).alias("category"),
         "scraped_at",
+        *others,
     )
 
 
 def listing_cards(raw: DataFrame) -> DataFrame:
     """Current card per listing: its latest priced scrape, parsed."""
     latest = latest_per(priced_rows(raw), ["canonical_url"], LISTING_ORDER, CARD_COLUMNS)
-    return _card_fields(latest)
+    return card_fields(latest)
 
 
 def product_detail(raw: DataFrame) -> DataFrame:
     """Latest priced snapshot of every listing id."""
     latest = latest_per(priced_rows(raw), ["canonical_product_id"], LISTING_ORDER, CARD_COLUMNS)
-    return _card_fields(latest).select(
+    return card_fields(latest).select(
         "canonical_product_id", "title", "site", "listing_url", "price", "original_price",
         "discount_pct", "in_stock", "scraped_at",
     )
@@ -231,7 +233,7 @@ def compare_products(raw: DataFrame, ids: Sequence[str]) -> DataFrame:
         priced_rows(raw).join(F.broadcast(slots), "canonical_product_id", "left_semi")
     )
     latest = latest_per(snaps, ["canonical_product_id"], LISTING_ORDER, CARD_COLUMNS)
-    rows = _card_fields(latest).join(F.broadcast(slots), "canonical_product_id")
+    rows = card_fields(latest).join(F.broadcast(slots), "canonical_product_id")
     summary = rows.agg(
         F.min(F.struct("price", "slot", "canonical_product_id")).getField("canonical_product_id").alias("cheapest_id"),
         F.max(F.struct("price", -F.col("slot"), "canonical_product_id")).getField("canonical_product_id").alias("dearest_id"),

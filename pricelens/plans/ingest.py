@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.ingest_keys import batch_row_key, blank_to_null, resolve_category, resolve_source
@@ -84,13 +84,17 @@ def _staged_columns(rec: DataFrame) -> DataFrame:
         "_category", F.coalesce(blank_to_null(F.col("category")), F.col("path_category")))
 
 
-def stage_scrape_files(files: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
-    """Usable records of the product files, with defaults filled and the run stamped."""
-    rec = file_records(files)
-    usable = rec
+def usable_records(files: DataFrame) -> DataFrame:
+    """Records of the product files that have all required fields."""
+    usable = file_records(files)
     for f in REQUIRED_FIELDS:
         usable = usable.where(~blank(F.col(f)))
-    s = _staged_columns(usable)
+    return usable
+
+
+def stage_scrape_files(files: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
+    """Usable records of the product files, with defaults filled and the run stamped."""
+    s = _staged_columns(usable_records(files))
     return s.select(
         "file_path", "record_index", "name", "current_price", "scraped_at",
         F.col("_source").alias("source"), F.col("_store").alias("store"), F.col("_category").alias("category"),
@@ -221,17 +225,24 @@ def backfill_unknown_categories(raw: DataFrame, key_map: DataFrame) -> DataFrame
     """All raw rows; unknown categories filled from the key map (URL, then image, then name).
 
     A row of unknown source matches any source and takes the best-priority
-    key, so no row is multiplied.  Rows with a known category take part in
-    no join (their keys are null).
+    key, so no row is multiplied.  Rows with a known category pass by the joins.
     """
+    unknown = F.coalesce(_unknown_category(F.col("category")), F.lit(True))
+    others = [F.col(c) for c in raw.columns if c != "category"]
+    known = raw.where(~unknown).select(
+        *others, F.col("category").alias("old_category"), "category", F.lit(None).cast("string").alias("matched_by"))
+    return known.unionByName(_filled_categories(raw.where(unknown), key_map))
+
+
+def _filled_categories(raw: DataFrame, key_map: DataFrame) -> DataFrame:
+    """Rows of unknown category with the category that the key map gives them, if any."""
     s = F.lower(F.trim(F.coalesce("source", "store", F.lit("unknown"))))
-    need = _unknown_category(F.col("category"))
     row_keys = {
         "product_url": F.lower(F.trim(F.coalesce("product_url", F.lit("")))),
         "image_url": F.lower(F.trim(F.coalesce("image_url", F.lit("")))),
         "name": F.regexp_replace(F.lower(F.trim(F.coalesce("name", F.lit("")))), r"(?U)\s+", " "),
     }
-    df = raw.withColumn("_s", s).withColumn("_need", need)
+    df = raw.withColumn("_s", s)
     best_any = key_map.groupBy("key_type", "key_value").agg(
         F.min(F.struct("category_priority", "category")).getField("category").alias("category"))
     for t, k in row_keys.items():
@@ -239,14 +250,14 @@ def backfill_unknown_categories(raw: DataFrame, key_map: DataFrame) -> DataFrame
             F.col("source_key").alias(f"_sk_{t}"), F.col("key_value").alias(f"_kv_{t}"), F.col("category").alias(f"_c_{t}"))
         anyk = best_any.where(F.col("key_type") == t).select(
             F.col("key_value").alias(f"_ka_{t}"), F.col("category").alias(f"_ca_{t}"))
-        df = df.withColumn(f"_rk_{t}", F.when(F.col("_need") & (k != ""), k))
+        df = df.withColumn(f"_rk_{t}", F.when(k != "", k))
         df = df.join(exact, (F.col("_s") != "unknown") & (F.col("_s") == F.col(f"_sk_{t}"))
                      & (F.col(f"_rk_{t}") == F.col(f"_kv_{t}")), "left")
         df = df.join(anyk, (F.col("_s") == "unknown") & (F.col(f"_rk_{t}") == F.col(f"_ka_{t}")), "left")
         df = df.withColumn(f"_hit_{t}", F.coalesce(f"_c_{t}", f"_ca_{t}"))
     filled = F.coalesce(*[F.col(f"_hit_{t}") for t in KEY_TYPES])
-    new_cat = F.when(F.col("_need"), F.coalesce(filled, F.col("category"))).otherwise(F.col("category"))
-    matched_by = F.when(F.col("_need"), F.coalesce(*[F.when(F.col(f"_hit_{t}").isNotNull(), F.lit(t)) for t in KEY_TYPES]))
+    new_cat = F.coalesce(filled, F.col("category"))
+    matched_by = F.coalesce(*[F.when(F.col(f"_hit_{t}").isNotNull(), F.lit(t)) for t in KEY_TYPES])
     return df.select(*[F.col(c) for c in raw.columns if c != "category"], F.col("category").alias("old_category"),
                      new_cat.alias("category"), matched_by.alias("matched_by"))
 
@@ -255,6 +266,45 @@ def backfill_report(backfilled: DataFrame) -> DataFrame:
     return backfilled.where(F.col("matched_by").isNotNull()).groupBy("matched_by").count()
 
 
+RUN_CELL = "_ingestion_run_id"
+RUN_FOLDER = r"^landing/(\d{4})-(\d{2})-(\d{2})/"
+
+
+def reconcile_runs(files: DataFrame, cells: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per ingestion run: records staged from files, keys landed in the cell store, rows exported to the raw table.
+
+    The date folder of a file names its run.  A key belongs to the run that
+    its newest run cell names.
+    """
+    def of_file() -> Column:
+        return F.when(F.col("file_path").rlike(RUN_FOLDER), F.concat(
+            F.lit("run-"), *[F.regexp_extract("file_path", RUN_FOLDER, i) for i in (1, 2, 3)], F.lit("-1300")))
+
+    def counts(df: DataFrame, run: Column, name: str, value: Column) -> DataFrame:
+        parts = [(value if n == name else F.lit(0)).cast("long").alias(n) for n in ("expected", "landed", "exported", "missing_exports")]
+        return df.select(run.alias("run_id"), *parts)
+
+    exported = raw.where(F.col(RUN_CELL).isNotNull()).select(RUN_CELL, "_row_key").distinct()
+    landed = cells.where(F.col("column_name") == RUN_CELL).groupBy("row_key").agg(
+        F.max(F.struct("version_ts", "value")).getField("value").alias("run"))
+    missing = landed.join(raw.select(F.col("_row_key").alias("row_key")), "row_key", "left_anti")
+    one = F.lit(1)
+    both = (
+        counts(files, of_file(), "expected", F.lit(0))
+        .union(counts(usable_records(files), of_file(), "expected", one))
+        .union(counts(landed, F.col("run"), "landed", one))
+        .union(counts(exported, F.col(RUN_CELL), "exported", one))
+        .union(counts(missing, F.col("run"), "missing_exports", one))
+    )
+    return both.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        *[F.sum(c).alias(c) for c in both.columns[1:]]
+    ).withColumn("delta", F.col("landed") - F.col("expected")).withColumn("complete", F.col("delta") >= 0)
+
+
+def reconcile_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconcile_runs(*(read(spark, base_dir, t) for t in ("scrape_files", "cell_versions", "scrape_records")))
+
+
 # ---- versioned cells --------------------------------------------------------------
 
 def latest_cell_rows(cells: DataFrame) -> DataFrame:
