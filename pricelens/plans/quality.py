@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,6 +198,11 @@ def _fold_names(names: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"folded": folded, "clean_key": keys})
 
 
+def folded_names(name: Column) -> Column:
+    """A name in lower case without accents, white-space runs as one space."""
+    return _fold_names(name).getField("folded")
+
+
 def folded_name_keys(raw: DataFrame) -> DataFrame:
     """Accent- and case-folded keys of every distinct listing name.
 

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from pricelens.plans import ingest, offers, price_days, serving
+from pricelens.plans.same_products import link_products_across_shops
 from pricelens.sources.tables import RAW_SCHEMA
 
 LOADED = datetime(2026, 3, 20)
@@ -131,3 +132,14 @@ def test_marts_are_published_together(spark, tmp_path, monkeypatch):
         serving.refresh_serving_marts(raw, target)
     assert serving.published_version(spark, target) == before
     assert serving.serving_mart(spark, target, "mart_trending").count() == 3
+
+
+def test_listings_of_one_product_are_linked(spark):
+    at = "2026-03-01T10:00:00"
+    raw = scrapes(
+        spark, ("a", at, "10", {"name": "Éclair pro ball size 5"}), ("b", at, "8", {"name": "Ball, SIZE 5: eclair (pro) pro", "store": "ebay"}),
+        ("c", at, "12", {"name": "eclair pro ball size 5 new", "store": ""}), ("d", at, "3", {"name": "eclair pro"}),
+        ("e", at, "3", {"name": "Shop on eBay", "store": "ebay"}), ("f", at, "3", {"name": "!!"}))
+    got = sorted((r.price, r.site, r.listings, r.sites, r.best_site, r.price_gap_pct) for r in link_products_across_shops(raw).collect())
+    assert got == [(3.0, "jumia", 1, 1, "jumia", 0.0), (8.0, "ebay", 3, 3, "ebay", 50.0), (10.0, "jumia", 3, 3, "ebay", 50.0),
+                   (12.0, "unknown", 3, 3, "ebay", 50.0)]
