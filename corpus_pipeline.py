@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.llm import decontamination, line_dups, minhash_dups, quality_classifier, sentencepiece_codec
-from pricelens.llm.shared import settle
-from pricelens.sources.tables import read
+from pricelens.sources.tables import read, settle
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

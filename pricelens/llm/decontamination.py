@@ -16,8 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.shared import settle
-from pricelens.sources.tables import read
+from pricelens.sources.tables import read, settle
 
 SHINGLE_WORDS = 5
 CONTAINED_PERCENT = 75

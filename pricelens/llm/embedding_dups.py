@@ -21,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.components import connected_components, smallest_reachable
-from pricelens.llm.shared import settle
+from pricelens.operators.components import connected_components, smallest_reachable
 from pricelens.session import ship_package
-from pricelens.sources.tables import read
+from pricelens.sources.tables import read, settle
 
 LEAST_COSINE = 0.93
 BLOCK_DIMENSIONS = 8

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.shared import settle
-from pricelens.sources.tables import read
+from pricelens.sources.tables import read, settle
 
 # A boundary comes every few lines on average; chunks of a single line are never taken out.
 MEAN_CHUNK_LINES = 3

@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.components import connected_components, smallest_reachable
-from pricelens.llm.shared import settle, text_batches
-from pricelens.sources.tables import read
+from pricelens.operators.components import connected_components, smallest_reachable
+from pricelens.llm.shared import text_batches
+from pricelens.sources.tables import read, settle
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75

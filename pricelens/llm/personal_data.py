@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.shared import settle
 from pricelens.llm.spans import SPANS, Pattern, all_matches, apart_from, count_of, listed, matches, no_spans
-from pricelens.sources.tables import read
+from pricelens.sources.tables import read, settle
 
 
 def _digits(found: Column) -> Column:

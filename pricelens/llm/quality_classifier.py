@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.shared import settle, text_batches
-from pricelens.sources.tables import read
+from pricelens.llm.shared import text_batches
+from pricelens.sources.tables import read, settle
 
 FOURIER_FEATURES = 256
 KERNEL_WIDTH = 3.0

@@ -21,9 +21,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.shared import settle, text_batches
+from pricelens.llm.shared import text_batches
 from pricelens.session import new_work_dir
-from pricelens.sources.tables import read
+from pricelens.sources.tables import read, settle
 
 # Shorter payloads are stored again each time: a revisit record would save nothing.
 LEAST_REVISITED_BYTES = 1000
