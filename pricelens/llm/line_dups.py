@@ -24,7 +24,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of several lines: ``(doc_id, text_key, start, n_lines, key, lines)``, counted from line 0."""
+    """Chunks of several lines: ``(doc_id, text_key, start, n_lines, key, chunk)``, counted from line 0."""
     lines = _keyed(docs).where("text is not null").select(
         F.col("doc_id").cast("long"), F.col("_text_key").alias("text_key"), F.split("text", "\n", -1).alias("lines")
     )
@@ -39,12 +39,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
     def chunk(end: Column, i: Column) -> Column:
         start = F.when(i == 0, 0).otherwise(F.get("ends", i - 1) + 1)
         key = F.xxhash64(F.slice("hashes", start + 1, end - start + 1))
-        return F.struct(start.alias("start"), (end - start + 1).alias("n_lines"), key.alias("key"))
+        text = F.array_join(F.slice("lines", start + 1, end - start + 1), "\n")
+        return F.struct(start.alias("start"), (end - start + 1).alias("n_lines"), key.alias("key"), text.alias("chunk"))
 
     chunks = F.filter(F.transform("ends", chunk), lambda c: c["n_lines"] >= LEAST_LINES)
-    return cut.select("doc_id", "text_key", "lines", F.explode(chunks).alias("c")).select(
-        "doc_id", "text_key", "c.*", "lines"
-    )
+    return cut.select("doc_id", "text_key", F.explode(chunks).alias("c")).select("doc_id", "text_key", "c.*")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -55,9 +54,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     chunks = _chunks(docs)
     often = settle(chunks.groupBy("key").count().where("count > 1").select("key"), "line-keys")
-    text = F.array_join(F.slice("lines", F.col("start") + 1, F.col("n_lines")), "\n")
     copies = settle(
-        chunks.join(often, "key").select("doc_id", "text_key", "start", "n_lines", "key", text.alias("chunk"))
+        chunks.join(often, "key").select("doc_id", "text_key", "start", "n_lines", "key", "chunk")
         .where(F.trim(F.translate("chunk", "\n\t\r", "")) != ""),
         "line-copies",
     )
