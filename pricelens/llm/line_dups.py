@@ -1,68 +1,63 @@
-"""Repeated blocks of lines, found by content-defined chunks.
+"""Repeated blocks of lines, found by a rolling hash.
 
-A line ends a chunk when a rolling hash over it and the line before it falls
-on a fixed remainder.  Boundaries therefore depend on the lines around them
-only: text put in front of a block shifts no boundary inside it.  A chunk of
-several lines that stood elsewhere before is taken out.  Hashes propose the
-repeated chunks, the text of the chunks decides.
+The hash rolls over a text two lines at a time, from every line on.  A block of
+two or more lines that stood elsewhere before consists of such pairs, so it is
+found whole wherever it starts and ends and whatever stands around it.  Hashes
+propose the repeated pairs, their text decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.sources.tables import read, settle
 
-# A boundary comes every few lines on average; chunks of a single line are never taken out.
-MEAN_CHUNK_LINES = 3
-LEAST_LINES = 2
-
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text_key", F.xxhash64("text"))
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of several lines: ``(doc_id, text_key, start, n_lines, key, chunk)``, counted from line 0."""
-    lines = _keyed(docs).where("text is not null").select(
-        F.col("doc_id").cast("long"), F.col("_text_key").alias("text_key"), F.split("text", "\n", -1).alias("lines")
+def _pairs(docs: DataFrame) -> DataFrame:
+    """Every line with the next one: ``(doc_id, text_key, start, key)``, counted from line 0."""
+    hashed = _keyed(docs).where("text is not null").select(
+        F.col("doc_id").cast("long"), F.col("_text_key").alias("text_key"),
+        F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(x)).alias("hashes"),
+    ).where("size(hashes) > 1")
+    keys = F.transform(F.sequence(F.lit(0), F.size("hashes") - 2), lambda i: F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1)))
+    return hashed.select("doc_id", "text_key", F.posexplode(keys).alias("start", "key"))
+
+
+def _with_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``lines``, their text; pairs of blank lines are left out."""
+    wanted = pairs.groupBy(F.col("doc_id").alias("_id"), "text_key").agg(F.collect_set(F.struct("start", "key")).alias("pairs"))
+    keyed = _keyed(docs).select(F.col("doc_id").cast("long"), "_text_key", "text")
+    same = keyed["doc_id"].eqNullSafe(wanted["_id"]) & (keyed["_text_key"] == wanted["text_key"])
+    split = keyed.join(wanted, same).select("doc_id", "text_key", "pairs", F.split("text", "\n", -1).alias("all"))
+    text = F.transform("pairs", lambda p: p.withField(
+        "lines", F.concat_ws("\n", F.get("all", p["start"]), F.get("all", p["start"] + 1))
+    ))
+    return split.select("doc_id", "text_key", F.explode(text).alias("p")).select("doc_id", "text_key", "p.*").where(
+        F.trim(F.translate("lines", "\n\t\r", "")) != ""
     )
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-
-    def ends(i: Column) -> Column:
-        rolling = F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i))
-        return (i == F.size("hashes") - 1) | ((i > 0) & (rolling % MEAN_CHUNK_LINES == 0))
-
-    cut = hashed.withColumn("ends", F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), ends))
 
-    def chunk(end: Column, i: Column) -> Column:
-        start = F.when(i == 0, 0).otherwise(F.get("ends", i - 1) + 1)
-        key = F.xxhash64(F.slice("hashes", start + 1, end - start + 1))
-        text = F.array_join(F.slice("lines", start + 1, end - start + 1), "\n")
-        return F.struct(start.alias("start"), (end - start + 1).alias("n_lines"), key.alias("key"), text.alias("chunk"))
 
-    chunks = F.filter(F.transform("ends", chunk), lambda c: c["n_lines"] >= LEAST_LINES)
-    return cut.select("doc_id", "text_key", F.explode(chunks).alias("c")).select("doc_id", "text_key", "c.*")
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk that stood earlier: ``(doc_id, text_key, start, n_lines, first_doc_id)``.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """Every two neighbouring lines that stood earlier: ``(doc_id, text_key, start, first_doc_id)``.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one; a null id comes last.  Repeated rows are one document here.
+    one without a line in common; a null id comes last.  Repeated rows are one
+    document here.
     """
-    chunks = _chunks(docs)
-    often = settle(chunks.groupBy("key").count().where("count > 1").select("key"), "line-keys")
-    copies = settle(
-        chunks.join(often, "key").select("doc_id", "text_key", "start", "n_lines", "key", "chunk")
-        .where(F.trim(F.translate("chunk", "\n\t\r", "")) != ""),
-        "line-copies",
-    )
+    pairs = _pairs(docs)
+    often = settle(pairs.groupBy("key").count().where("count > 1").select("key"), "line-keys")
+    copies = settle(_with_lines(docs, pairs.join(often, "key", "left_semi")), "line-copies")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
-    first = copies.groupBy("key", "chunk").agg(F.min(place).alias("first"))
-    return copies.join(first, ["key", "chunk"]).where(~place.eqNullSafe(F.col("first"))).select(
-        "doc_id", "text_key", "start", "n_lines", F.col("first.doc_id").alias("first_doc_id")
+    first = settle(copies.groupBy("key", "lines").agg(F.min(place).alias("first")), "line-firsts")
+    # Of three equal lines, the second and third are no copy of the first and second.
+    overlaps = place.eqNullSafe(F.col("first").withField("start", F.col("first.start") + 1))
+    return copies.join(first, ["key", "lines"]).where(~place.eqNullSafe(F.col("first")) & ~overlaps).select(
+        "doc_id", "text_key", "start", F.col("first.doc_id").alias("first_doc_id")
     )
 
 
@@ -72,8 +67,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     A null text stays null and an empty one empty.
     """
     blocks = (
-        repeated_chunks(docs).distinct().groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("n_lines") - 1))).alias("_gone"))
+        repeated_pairs(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.array(F.col("start"), F.col("start") + 1)))).alias("_gone"))
     )
     keyed = _keyed(docs)
     same = keyed["doc_id"].eqNullSafe(blocks["_id"]) & (keyed["_text_key"] == blocks["_key"])

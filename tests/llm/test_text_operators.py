@@ -156,6 +156,15 @@ def test_repeated_blocks_go_wherever_they_are_shifted(spark):
     assert got[2].text.startswith("new first line") and got[2].text.endswith("last") and got[2].removed_lines >= 25
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    texts = {1: "\n".join(f"{prose(i, 6)}\n{prose(i + 1, 6)}\nonly here {i}" for i in range(0, 80, 2))}
+    texts |= {i + 2: f"new {i}\n{prose(i, 6)}\n{prose(i + 1, 6)}\nlast {i}" for i in range(0, 80, 2)}
+    texts |= {100: "a\na\na", 101: "b\nb\nb\nb\nb", 102: f"{prose(0, 6)}\nx\n{prose(1, 6)}"}
+    got = {x.doc_id: (x.text, x.removed_lines) for x in line_dups.without_repeated_lines(documents(spark, texts)).collect()}
+    assert all(got[i] == (texts[i], 0) for i in (1, 100, 102)) and got[101] == ("b\nb", 3)
+    assert all(got[i + 2] == (f"new {i}\nlast {i}", 2) for i in range(0, 80, 2))
+
+
 def test_repeated_passage_goes_from_later_texts(spark):
     passage = "A river ran past the old mill near the town. " * 1 + " ".join(f"Then part {w} came along with all of its people." for w in WORDS[:6])
     texts = {1: f"{prose(1, 30)}. {passage} {prose(2, 30)}.", 2: f"{prose(3, 30)}. {passage} {prose(4, 30)}.", 3: prose(5, 90)}
