@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,11 @@ from pricelens.sources.tables import read, settle
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 # A run starts at any sentence and ends with the first one that brings it to both limits.
 LEAST_SENTENCES, LEAST_WORDS = 2, 25
-# What has no sentence ends (tables, lists) is cut after so many words.
+# In what has no sentence end for more words than this (tables, lists), every word counts as a sentence,
+# so that a passage is found wherever it stands in there.
 LONGEST_SENTENCE = 40
-WORDS = re.compile(rf"(?:\S+\s*){{1,{LONGEST_SENTENCE}}}")
+WORD = re.compile(r"\S+\s*")
+HASHES = struct.Struct("<qq")
 
 
 def sentences(text: str) -> list[tuple[int, int, str]]:
@@ -36,15 +38,16 @@ def sentences(text: str) -> list[tuple[int, int, str]]:
             if words:
                 out.append((m.start(), m.end(), " ".join(words)))
         else:
-            for part in WORDS.finditer(text, m.start(), m.end()):
-                out.append((part.start(), part.end(), " ".join(part.group().lower().split())))
+            parts = WORD.finditer(text, m.start(), m.end())
+            out.extend((part.start(), part.end(), part.group().strip().lower()) for part in parts)
     return out
 
 
 def runs(text: str) -> list[tuple[int, int, int, int]]:
     """``(start, end, hash, second hash)`` of the shortest sufficient run from every sentence on."""
     found = sentences(text)
-    size = [form.count(" ") + 1 for _, _, form in found]
+    forms = [form for _, _, form in found]
+    size = [form.count(" ") + 1 for form in forms]
     out, stop, words = [], 0, 0
     for i, (start, _, _) in enumerate(found):
         while stop < len(found) and (stop - i < LEAST_SENTENCES or words < LEAST_WORDS):
@@ -52,8 +55,8 @@ def runs(text: str) -> list[tuple[int, int, int, int]]:
             stop += 1
         if stop - i < LEAST_SENTENCES or words < LEAST_WORDS:
             break
-        digest = hashlib.blake2b(" ".join(f for _, _, f in found[i:stop]).encode(), digest_size=16).digest()
-        out.append((start, found[stop - 1][1], *np.frombuffer(digest, np.int64).tolist()))
+        digest = hashlib.blake2b(" ".join(forms[i:stop]).encode(), digest_size=16).digest()
+        out.append((start, found[stop - 1][1], *HASHES.unpack(digest)))
         words -= size[i]
     return out
 
@@ -72,8 +75,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Every run that stood earlier: ``(doc_id, text_key, start, end, first_doc_id)``, in characters from 0.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one; a null id comes last.  Repeated rows are one document here; null
-    and empty texts have no runs.
+    one without a character in common; a null id comes last.  Repeated rows
+    are one document here; null and empty texts have no runs.
     """
     text_batches(docs.sparkSession)
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
@@ -81,9 +84,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = settle(texts.mapInArrow(_runs, columns), "span-runs")
     often = found.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
     copies = settle(found.join(often, ["h1", "h2"], "left_semi"), "span-copies")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "end")
     first = copies.groupBy("h1", "h2").agg(F.min(place).alias("first"))
-    return copies.join(first, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first"))).select(
+    overlaps = (
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+        & (F.col("start") < F.col("first.end"))
+    )
+    return copies.join(first, ["h1", "h2"]).where(~overlaps).select(
         "doc_id", "text_key", "start", "end", F.col("first.doc_id").alias("first_doc_id")
     )
 

@@ -173,6 +173,14 @@ def test_repeated_passage_goes_from_later_texts(spark):
     assert "came along" not in got[0].text and got[0].text.startswith(prose(3, 30))
 
 
+def test_repeated_passage_without_sentence_ends_goes_at_any_offset(spark):
+    passage = prose(50, 60).replace(".", "")
+    texts = {i: f"{prose(i, 20 + i).replace('.', '')} x{i} {passage} y{i} {prose(100 + i, 45).replace('.', '')}" for i in range(1, 12)}
+    texts[20] = "la " * 60
+    got = {x.doc_id: x.text for x in repeated_spans.documents_with_repeats(documents(spark, texts)).collect()}
+    assert got == {i: texts[i].replace(passage + " ", "") for i in range(2, 12)} | {20: "la " * 25}
+
+
 def test_benchmark_items_equal_all_pairs(spark):
     items = {i: prose(100 + i, 12 + 5 * i) for i in range(6)}
     texts = {i: f"{prose(i, 500)} {' '.join(items[i % 6].split()[: 6 + 3 * (i % 9)])} {prose(i + 50, 300)}" for i in range(36)}
