@@ -120,6 +120,21 @@ def test_secrets_and_random_tokens(spark):
         assert not found[i].random
 
 
+def test_random_tokens_of_every_alphabet(spark):
+    """Made-up tokens in texts whose labelled values are all hexadecimal, in a small and a larger corpus."""
+    r = random.Random(8)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = ["0123456789abcdef", upper + "234567", upper + "0123456789", upper + upper.lower() + "0123456789",
+                 upper + upper.lower() + "0123456789+/"]
+    tokens = {i: "".join(r.choice(alphabets[i % 5]) for _ in range(40)) for i in range(50)}
+    for n in (1500, 4500):
+        words = {i: f"{''.join(prose(i, 4).split()).replace('.', '')} {r.getrandbits(160):040x}" for i in range(1000, 1000 + n)}
+        found = secret_scan.find_secrets(documents(spark, {i: f"see {t} here" for i, t in tokens.items()} | words)).collect()
+        spans = {x.doc_id: [s.found for s in x.base + x.random] for x in found}
+        assert sum(spans[i] == [t] for i, t in tokens.items()) >= 49
+        assert not any(x.random for x in found if x.doc_id >= 1000)
+
+
 def test_personal_data_and_telling_terms(spark):
     texts = {i: f"{prose(i, 40)} ask Quorvex at a.b@c_d@x-y.example.org or 4111 1111 1111 1111" for i in range(5)}
     texts |= {i: prose(i, 40) for i in range(5, 60)}
