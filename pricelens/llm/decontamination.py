@@ -49,7 +49,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Items of which a document holds at least three quarters.
 
     Returns ``(doc_id, text_key, item_id, item_shingles, held_shingles)``, one
-    row per document and item.  Texts without words, null texts included,
+    row per document and item, items without an id included.  Texts without words, null texts included,
     hold nothing and are held nowhere; repeated rows give one row; columns
     other than the ids and texts are not read.
     """
@@ -85,9 +85,10 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "shingles"
     )
     same = pairs["doc_id"].eqNullSafe(sets["_id"]) & (pairs["text_key"] == sets["_key"])
+    whole = sketched.select(F.col("item_id").alias("_item"), "item", "item_shingles", "needed")
     held = F.size(F.array_intersect("item", "shingles")).alias("held_shingles")
     return (
-        pairs.join(sets, same).join(sketched.drop("sketch", "partition"), "item_id")
+        pairs.join(sets, same).join(whole, pairs["item_id"].eqNullSafe(whole["_item"]))
         .select("doc_id", "text_key", "item_id", "item_shingles", "needed", held)
         .where("held_shingles >= needed").drop("needed").distinct()
     )

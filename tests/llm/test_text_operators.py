@@ -213,6 +213,13 @@ def test_benchmark_items_equal_all_pairs(spark):
     assert {x.doc_id for x in clean.collect()} == set(texts) - {d for d, _ in expected}
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, prose(70, 20)), (None, prose(71, 30)), (1, prose(72, 20))], "item_id long, text string")
+    docs = documents(spark, {1: f"{prose(1, 50)} {prose(70, 20)} {prose(2, 50)}", 2: prose(3, 90)})
+    assert [(x.doc_id, x.item_id) for x in decontamination.contained_items(docs, items).collect()] == [(1, None)]
+    assert [x.doc_id for x in decontamination.without_benchmarks(docs, items).collect()] == [2]
+
+
 def test_archive_round_trip(spark):
     long, short = "<p>é</p>" * 300, "<p>x</p>"
     pages = {1: long, 2: short, 3: long, 4: short, 5: None, 6: long + "!", None: long}
