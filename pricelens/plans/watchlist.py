@@ -1,21 +1,17 @@
-"""Watchlists, alert counters, sessions and batched watchlist edits."""
+"""Watchlists, alert counters and sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pricelens.plans.catalog import PRODUCT_DETAIL_SQL, listing_cards, product_detail
+from pricelens.plans.catalog import PRODUCT_DETAIL_SQL, product_detail
 from pricelens.plans.events import most_watching_user
-from pricelens.session import ship_package, use_utc
+from pricelens.session import use_utc
 from pricelens.sources.tables import read, scrape_records
 
-PATCHABLE = ["alert_threshold_pct", "target_price", "alert_enabled", "preferred_site"]
 DEFAULT_TARGET = 50.0
 TARGET_SHARE = 0.88
 
@@ -123,160 +119,6 @@ def expired_sessions(sessions: DataFrame, as_of: datetime, grace: timedelta = ti
         "session_id", "user_id", F.when(expired, "expired").otherwise("revoked").alias("reason"))
 
 
-def delete_expired_sessions(sessions: DataFrame, as_of: datetime, out_path: str,
-                            grace: timedelta = timedelta(days=7)) -> DataFrame:
-    """Write the session table without the expired sessions to ``out_path``; return the removed ids."""
-    gone = expired_sessions(sessions, as_of, grace)
-    sessions.join(gone.select("session_id"), "session_id", "left_anti").write.mode("overwrite").parquet(out_path)
-    return gone
-
-
-def mark_alerts_read(alerts: DataFrame, user_id: int, alert_ids: Sequence[int], as_of: datetime) -> DataFrame:
-    """The whole alerts table after marking the user's listed alerts read."""
-    hit = F.col("alert_id").isin(list(alert_ids)) & (F.col("user_id") == user_id)
-    flips = hit & (F.col("is_read") == F.lit(False))
-    return alerts.select(
-        "alert_id", "user_id",
-        F.when(hit, F.lit(True)).otherwise(F.col("is_read")).alias("is_read"),
-        F.when(flips, F.lit(as_of)).otherwise(F.col("read_at")).alias("read_at"),
-    )
-
-
-# ---- batched watchlist edits --------------------------------------------------
-
-_STATE_FIELDS = ["item_id", "user_id", "canonical_product_id", "product_title", "product_image_url",
-                 "category", "subcategory", "alert_threshold_pct", "target_price", "alert_enabled",
-                 "preferred_site", "added_at", "last_alerted_at"]
-
-APPLY_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("change_id", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("fields_json", T.StringType()),
-    *[T.StructField(f, t) for f, t in [
-        ("item_id", T.LongType()), ("user_id", T.LongType()), ("canonical_product_id", T.StringType()),
-        ("product_title", T.StringType()), ("product_image_url", T.StringType()), ("category", T.StringType()),
-        ("subcategory", T.StringType()), ("alert_threshold_pct", T.DecimalType(5, 2)),
-        ("target_price", T.DecimalType(12, 4)), ("alert_enabled", T.BooleanType()),
-        ("preferred_site", T.StringType()), ("added_at", T.TimestampType()), ("last_alerted_at", T.TimestampType()),
-    ]],
-])
-
-
-def _apply_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one (user, product) group's changes in order against its current item."""
-    import json
-    state_rows = pdf[pdf["_row"] == "item"]
-    item = None if state_rows.empty else {f: state_rows.iloc[0][f] for f in _STATE_FIELDS}
-    changes = pdf[pdf["_row"] == "change"].sort_values(["requested_at", "change_id"])
-    out = []
-    for _, c in changes.iterrows():
-        op, outcome, affected, fields = c["op"], "applied", None, {}
-        if op == "add":
-            if item is not None:
-                outcome, affected = "duplicate", item["item_id"]
-            else:
-                affected = c["change_id"]
-                item = {f: None for f in _STATE_FIELDS}
-                item.update(item_id=c["change_id"], user_id=c["user_id"],
-                            canonical_product_id=c["canonical_product_id"],
-                            product_title=c["snap_title"], product_image_url=c["snap_image"],
-                            category=c["snap_category"], added_at=c["requested_at"],
-                            alert_threshold_pct=c["alert_threshold_pct"], target_price=c["target_price"],
-                            preferred_site=c["preferred_site"],
-                            alert_enabled=False if c["alert_enabled"] is False else True)
-                fields = {"canonical_product_id": c["canonical_product_id"]}
-        elif item is None or item["item_id"] != c["item_id"] or c["_owner_ok"] is False:
-            outcome, affected = "not found", c["item_id"]
-        elif op == "patch":
-            affected = c["item_id"]
-            named = list(c["fields_set"]) if c["fields_set"] is not None else []
-            for f in PATCHABLE:
-                if f in named:
-                    item[f] = None if pd.isna(c[f]) else c[f]
-                    fields[f] = None if pd.isna(c[f]) else str(c[f])
-        elif op == "delete":
-            affected = c["item_id"]
-            item = None
-        else:
-            outcome, affected = "not found", c["item_id"]
-        out.append({"kind": "change", "change_id": c["change_id"], "op": op, "outcome": outcome,
-                    "fields_json": json.dumps(fields, sort_keys=True) if outcome == "applied" else None,
-                    "item_id": affected, "user_id": c["user_id"]})
-    if item is not None:
-        out.append({"kind": "item", **item})
-    return _typed_frame(out)
-
-
-def _typed_frame(records: list[dict]) -> pd.DataFrame:
-    """Records as a pandas frame whose column types match ``APPLY_SCHEMA``."""
-    cols = {}
-    for f in APPLY_SCHEMA.fields:
-        vals = [r.get(f.name) for r in records]
-        vals = [None if (v is None or (not isinstance(v, (list, str)) and pd.isna(v))) else v for v in vals]
-        t = f.dataType.typeName()
-        if t == "long":
-            cols[f.name] = pd.array([None if v is None else int(v) for v in vals], dtype="Int64")
-        elif t == "boolean":
-            cols[f.name] = pd.array([None if v is None else bool(v) for v in vals], dtype="boolean")
-        elif t == "timestamp":
-            cols[f.name] = pd.to_datetime(pd.Series(vals, dtype="object"))
-        else:
-            cols[f.name] = pd.Series(vals, dtype="object")
-    return pd.DataFrame(cols)
-
-
-def apply_watchlist_changes(watchlist: DataFrame, changes: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply add / patch / delete requests in order; return (outcomes, new watchlist, audit rows).
-
-    Every change only touches one (user, product) item, so changes are
-    grouped by that pair and replayed in order inside the group; groups are
-    independent and run in parallel.  A patch or delete whose item id is
-    unknown, or belongs to another user, is 'not found' without replay.
-    """
-    cards = listing_cards(raw).select(
-        "canonical_product_id", F.col("title").alias("snap_title"), F.col("image_url").alias("snap_image"),
-        F.col("category").alias("snap_category"))
-    adds = changes.where(F.col("op") == "add")
-    # An item id names the item of the requesting user: ids of new items are
-    # change ids and may repeat another user's item id.
-    owners = (watchlist.select("item_id", F.col("user_id").alias("_owner"), F.col("canonical_product_id").alias("_pid"))
-              .unionByName(adds.select(F.col("change_id").alias("item_id"), F.col("user_id").alias("_owner"),
-                                       F.col("canonical_product_id").alias("_pid")))
-              .groupBy("item_id", "_owner").agg(F.min("_pid").alias("_pid")))
-    edits = changes.where(F.col("op") != "add").join(
-        owners, (changes["item_id"] == owners["item_id"]) & (changes["user_id"] == owners["_owner"]), "left"
-    ).drop(owners["item_id"])
-    resolvable = edits.where(F.col("_pid").isNotNull())
-    unresolved = edits.where(F.col("_pid").isNull())
-    keyed = (
-        adds.join(cards, "canonical_product_id", "left").withColumn("_owner_ok", F.lit(True))
-        .unionByName(resolvable.withColumn("canonical_product_id", F.col("_pid")).drop("_pid", "_owner")
-                     .withColumn("_owner_ok", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_row", F.lit("change"))
-    )
-    touched = keyed.select("user_id", "canonical_product_id").distinct()
-    current = watchlist.join(touched, ["user_id", "canonical_product_id"], "left_semi").withColumn("_row", F.lit("item"))
-    grouped = keyed.unionByName(current, allowMissingColumns=True)
-    applied = grouped.groupBy("user_id", "canonical_product_id").applyInPandas(_apply_group, APPLY_SCHEMA).cache()
-
-    misses = unresolved.select(
-        F.lit("change").alias("kind"), "change_id", "op", F.lit("not found").alias("outcome"),
-        F.lit(None).cast("string").alias("fields_json"), "item_id", "user_id")
-    outcomes = applied.where(F.col("kind") == "change").select(
-        "kind", "change_id", "op", "outcome", "fields_json", "item_id", "user_id").unionByName(misses)
-    untouched = watchlist.join(touched, ["user_id", "canonical_product_id"], "left_anti")
-    new_watchlist = untouched.select(*_STATE_FIELDS).unionByName(
-        applied.where(F.col("kind") == "item").select(*_STATE_FIELDS))
-    audit = outcomes.where(F.col("outcome") == "applied").join(
-        changes.select("change_id", "requested_at"), "change_id").select(
-        F.col("change_id"), "user_id", F.concat(F.lit("watchlist_"), F.col("op")).alias("action"),
-        F.col("item_id").alias("entity_id"), F.col("requested_at").alias("created_at"),
-        F.to_json(F.struct(F.col("op"), F.col("item_id"), F.from_json("fields_json", "map<string,string>").alias("fields"))).alias("metadata"))
-    return outcomes.select("change_id", "op", "outcome", "item_id"), new_watchlist, audit
-
-
 # ---- jobs -------------------------------------------------------------------
 
 def _t(spark: SparkSession, base_dir: str, *names: str):
@@ -333,22 +175,6 @@ def expired_sessions_job(spark, base_dir, as_of=None, grace_days: int = 7):
     return expired_sessions(sessions, as_of or _latest_session_time(sessions), timedelta(days=grace_days))
 
 
-def mark_alerts_read_job(spark, base_dir, user_id=None, alert_ids=None, as_of=None):
-    (alerts,) = _t(spark, base_dir, "price_alerts")
-    if user_id is None:
-        user_id = unread_counts(alerts).orderBy(F.col("unread_count").desc(), "user_id").first()[0]
-    if alert_ids is None:
-        alert_ids = [r[0] for r in alerts.where(F.col("user_id") == user_id).select("alert_id").collect()]
-    return mark_alerts_read(alerts, user_id, alert_ids, as_of or alerts.agg(F.max("triggered_at")).first()[0])
-
-
-def apply_watchlist_changes_job(spark, base_dir):
-    ship_package(spark)
-    wl, ch = _t(spark, base_dir, "watchlist", "watchlist_changes")
-    outcomes, _, _ = apply_watchlist_changes(wl, ch, scrape_records(spark, base_dir))
-    return outcomes
-
-
 # ---- the same results stated in SQL (DuckDB), used by the tests ----------------
 
 _ALERT_COUNTS_SQL = r"""
@@ -390,12 +216,6 @@ FROM app_users u LEFT JOIN user_prefs p ON p.user_id = u.user_id WHERE u.is_acti
 """
 
 
-def watchlist_audit_rows_job(spark, base_dir):
-    ship_package(spark)
-    wl, ch = _t(spark, base_dir, "watchlist", "watchlist_changes")
-    _, _, audit = apply_watchlist_changes(wl, ch, scrape_records(spark, base_dir))
-    return audit
-
 _LATEST_SESSION_SQL = "(SELECT max(timezone('UTC', last_seen_at)) FROM user_sessions)"
 
 ACTIVE_SESSIONS_SQL = r"""
@@ -446,13 +266,3 @@ SELECT user_id, count(*) AS items, sum(greatest(0.0, coalesce(current_price, tar
        count(*) FILTER (WHERE current_price IS NOT NULL AND target < current_price) AS within_reach
 FROM t GROUP BY user_id
 """
-
-MARK_ALERTS_READ_SQL = r"""
-WITH u AS (SELECT user_id FROM price_alerts WHERE NOT is_read GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
-t AS (SELECT max(timezone('UTC', triggered_at)) AS as_of FROM price_alerts)
-SELECT a.alert_id, a.user_id,
-       CASE WHEN a.user_id = (SELECT user_id FROM u) THEN true ELSE a.is_read END AS is_read,
-       CASE WHEN a.user_id = (SELECT user_id FROM u) AND NOT a.is_read THEN (SELECT as_of FROM t)
-            ELSE timezone('UTC', a.read_at) END AS read_at
-FROM price_alerts a
-"""

@@ -1,4 +1,4 @@
-"""Watchlist jobs: batched edits equal a sequential replay; pages, savings and sessions."""
+"""Watchlist jobs: pages, savings and sessions."""
 
 from datetime import datetime, timedelta
 
@@ -6,60 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import watchlist as W
-from pricelens.sources.tables import read, scrape_records
-
-PATCHABLE = ["alert_threshold_pct", "target_price", "alert_enabled", "preferred_site"]
-
-
-def replay(items, changes):
-    """Plain sequential application of the change requests.
-
-    Items are known by (item id, owner): new items take the change id,
-    which may repeat another user's item id.
-    """
-    by_key = {(i["item_id"], i["user_id"]): dict(i) for i in items}
-    outcomes = {}
-    for c in sorted(changes, key=lambda c: (c["requested_at"], c["change_id"])):
-        if c["op"] == "add":
-            dup = [i for i in by_key.values()
-                   if i["user_id"] == c["user_id"] and i["canonical_product_id"] == c["canonical_product_id"]]
-            if dup:
-                outcomes[c["change_id"]] = ("duplicate", dup[0]["item_id"])
-            else:
-                by_key[(c["change_id"], c["user_id"])] = {
-                    "item_id": c["change_id"], "user_id": c["user_id"],
-                    "canonical_product_id": c["canonical_product_id"], "alert_enabled": c["alert_enabled"] is not False}
-                outcomes[c["change_id"]] = ("applied", c["change_id"])
-        else:
-            item = by_key.get((c["item_id"], c["user_id"]))
-            if item is None:
-                outcomes[c["change_id"]] = ("not found", c["item_id"])
-            elif c["op"] == "patch":
-                for f in PATCHABLE:
-                    if f in (c["fields_set"] or []):
-                        item[f] = c[f]
-                outcomes[c["change_id"]] = ("applied", c["item_id"])
-            else:
-                del by_key[(c["item_id"], c["user_id"])]
-                outcomes[c["change_id"]] = ("applied", c["item_id"])
-    return outcomes, by_key
-
-
-@pytest.mark.parametrize("which", ["odd", "small"])
-def test_apply_changes_equals_sequential_replay(spark, request, which):
-    base = request.getfixturevalue(which)
-    wl, ch = read(spark, base, "watchlist"), read(spark, base, "watchlist_changes")
-    outcomes, new_wl, audit = W.apply_watchlist_changes(wl, ch, scrape_records(spark, base))
-    exp_out, exp_items = replay([r.asDict() for r in wl.collect()], [r.asDict() for r in ch.collect()])
-    got = {r["change_id"]: (r["outcome"], r["item_id"]) for r in outcomes.collect()}
-    assert got == exp_out
-    final = {(r["item_id"], r["user_id"]): r.asDict() for r in new_wl.collect()}
-    assert set(final) == set(exp_items)
-    for k, item in exp_items.items():
-        for f in PATCHABLE:
-            if f in item:
-                assert final[k][f] == item[f], (k, f)
-    assert audit.count() == sum(1 for o, _ in exp_out.values() if o == "applied")
+from pricelens.sources.tables import read
 
 
 def test_watchlist_page_positions(spark, small):
