@@ -1,179 +1,121 @@
-"""Greedy per-key cooldown, computed without walking any key sequentially.
+"""Greedy cooldown per key, as a scan over composed functions.
+
+A match fires if the key's last firing is more than ``gap`` earlier, and only
+fired matches move that clock.  What a day does to the clock is a function of
+the clock on entry, and only matches in the first ``gap`` of the day can tell
+two entries apart.  So every key and day is reduced to a small table of this
+function, the tables of a key are chained in order, and then all days mark
+their matches at once, each from the clock that it was entered with.  A key
+with very many matches is spread over its days.
+"""
 
-A match fires when the key's previous firing is more than ``gap`` earlier;
-only fired matches move the clock.  Because later matches never come
-earlier, the fired matches of a key are exactly the chain
+from __future__ import annotations
 
-    s, next(s), next(next(s)), ...
+from collections.abc import Callable, Iterator
 
-where ``next(m)`` is the first match (in time, then id order) strictly more
-than ``gap`` after ``m`` and ``s`` is the first match more than ``gap``
-after the key's initial last-fire time.  A chain holds at most one match
-per ``gap`` of elapsed time, so its length is bounded by the time span, not
-by the number of matches.
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-``next`` is an as-of lookup done inside (key, hour) partitions with a small
-per-bucket summary for misses; chain membership is found by pointer
-doubling (log2 of the longest possible chain joins on match ids).  No step
-puts a hot key's matches into one task.
-"""
+from pricelens.session import ship_package
+from pricelens.sources.tables import settle
 
-from __future__ import annotations
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
+NEVER = -(1 << 62)
 
-import math
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+def last_firing(times: np.ndarray, gap: int) -> np.ndarray:
+    """For every match of a sorted day, the last one to fire if that match fires first."""
+    following = np.searchsorted(times, times + gap, "right")
+    last = np.arange(len(times))
+    while (following[last] < len(times)).any():  # once per gap that fits the day
+        last = np.where(following[last] < len(times), following[last], last)
+    return last
 
-import pandas as pd
-from pyspark.sql import types as T
 
-from pricelens.session import checkpoint_dir, ship_package
+def _tables(gap: int) -> Callable:
+    """``(key, day, times)`` to ``(key, day, starts, exits)``: entered before a start less the gap, the day is left at its exit."""
 
-# Keys with at most this many matches are replayed in order inside one
-# pandas group each; keys above it (hot keys) use pointer doubling.
-SEQUENTIAL_LIMIT = 10_000
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, exits = [], []
+            for day, times in zip(batch.column(1).to_pylist(), batch.column(2)):
+                times = times.values.to_numpy()
+                exit_at = times[last_firing(times, gap)]
+                head = min(int(np.searchsorted(times, day * DAY + gap, "right")) + 1, len(times))
+                # Of neighbours with one exit the later is enough.
+                kept = np.append(np.flatnonzero(exit_at[: head - 1] != exit_at[1:head]), head - 1)
+                starts.append(times[kept])
+                exits.append(exit_at[kept])
+            kind = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(starts, kind), pa.array(exits, kind)], names=["key", "day", "starts", "exits"])
 
+    return run
 
-def _next_after(data: DataFrame, queries: DataFrame, key: str, t: str, oid: str, qid: str) -> DataFrame:
-    """For each query (key, q_time, qid), the first data row with time > q_time.
 
-    data: (key, t, oid); queries: (key, _q, qid). Returns (key, qid, n_t, n_id).
-    """
-    bucket = lambda c: F.date_trunc("hour", F.col(c))
-    d = data.select(F.col(key), F.col(t).alias("_time"), F.lit(0).alias("_kind"),
-                    F.col(oid).alias("_oid"), F.lit(None).cast(data.schema[oid].dataType).alias("_qid"))
-    q = queries.select(F.col(key), F.col("_q").alias("_time"), F.lit(1).alias("_kind"),
-                       F.lit(None).cast(data.schema[oid].dataType).alias("_oid"), F.col(qid).alias("_qid"))
-    u = d.unionByName(q).withColumn("_b", bucket("_time"))
-    w = (Window.partitionBy(key, "_b").orderBy("_time", "_kind", "_oid")
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = F.first(F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("t"), F.col("_oid").alias("id"))),
-                  ignorenulls=True).over(w)
-    in_bucket = u.withColumn("_n", nxt).where(F.col("_kind") == 1)
-
-    firsts = u.groupBy(key, "_b").agg(
-        F.min(F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("t"), F.col("_oid").alias("id")))).alias("_f"))
-    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    later = firsts.select(key, "_b", F.first("_f", ignorenulls=True).over(wb).alias("_later"))
-
-    res = in_bucket.join(later, [key, "_b"], "left").select(
-        F.col(key), F.col("_qid").alias(qid), F.coalesce("_n", "_later").alias("_hit"))
-    return res.select(key, qid, F.col("_hit.t").alias("n_t"), F.col("_hit.id").alias("n_id"))
-
-
-def cooldown_fired(
-    matches: DataFrame,
-    initial: DataFrame,
-    key: str,
-    time: str,
-    match_id: str,
-    gap_hours: int = 6,
-    sequential_limit: int = SEQUENTIAL_LIMIT,
-) -> DataFrame:
-    """Add boolean ``fired`` to ``matches`` (key, time, match_id, ...).
-
-    ``initial`` holds (key, last_fired) for keys with a previous firing.
-    Within a key, matches are taken in (time, match_id) order and
-    (key, match_id) must be unique.  Keys with at most ``sequential_limit``
-    matches are walked in order in a pandas group (bounded size); the rest
-    go through :func:`chain_fired`.
+def _chained(gap: int) -> Callable:
+    """``(key, day, starts, exits)`` in order to ``(key, day, clock)``, the last firing before the day."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, clock = None, NEVER
+        for batch in batches:
+            clocks = []
+            for key, starts, exits in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
+                if key != current:
+                    current, clock = key, NEVER
+                clocks.append(clock)
+                at = int(np.searchsorted(starts.values.to_numpy(), clock + gap, "right"))
+                clock = exits.values[at].as_py() if at < len(starts.values) else clock
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(clocks, pa.int64())], names=["key", "day", "clock"])
+
+    return run
+
+
+def _marked(gap: int) -> Callable:
+    """``(key, times, ids, clock)`` to the ``(key, id)`` that fire."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, at_ids = [], []
+            for row, (times, ids, clock) in enumerate(zip(batch.column(1), batch.column(2), batch.column(3).to_pylist())):
+                times = times.values.to_numpy()
+                while (at := int(np.searchsorted(times, clock + gap, "right"))) < len(times):
+                    clock = int(times[at])
+                    rows.append(row)
+                    at_ids.append(ids.values[at].as_py())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at_ids, batch.column(2).type.value_type)], names=["key", "id"])
+
+    return run
+
+
+def cooldown_fired(matches: DataFrame, initial: DataFrame, key: str, time: str, match_id: str, gap_hours: int = 6) -> DataFrame:
+    """Add boolean ``fired`` to ``matches``, whose ``(key, match_id)`` are unique.
+
+    ``initial`` holds ``(key, last_fired)`` of keys that fired before.  Matches
+    of a key are taken in order of time, then id; those without a time never
+    fire.  The matches are written once and read from there.
     """
-    spark = matches.sparkSession
-    ship_package(spark)
-    base = matches.select(key, time, match_id)
-    sizes = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    sized = base.join(sizes, key)
-    small = sized.where(F.col("_n") <= sequential_limit).drop("_n")
-    hot = sized.where(F.col("_n") > sequential_limit).drop("_n")
-
-    init = initial.select(key, F.col("last_fired").alias("_init"))
-    # All matches of a key land in one partition, sorted; each partition is
-    # walked once, in order, carrying the clock across Arrow batches.
-    ordered = (small.join(init, key, "left").repartition(key)
-               .sortWithinPartitions(key, time, match_id))
-    out_schema = T.StructType([base.schema[key], base.schema[match_id], T.StructField("fired", T.BooleanType())])
-    walked = ordered.mapInPandas(_walker(key, time, match_id, gap_hours), out_schema)
-    parts = walked
-    if not hot.isEmpty():
-        parts = parts.unionByName(chain_fired(hot, initial, key, time, match_id, gap_hours)
-                                  .select(key, match_id, "fired"))
-    return matches.join(parts, [key, match_id], "left").withColumn("fired", F.coalesce("fired", F.lit(False)))
-
-
-def _walker(key: str, time: str, match_id: str, gap_hours: int):
-    gap = int(gap_hours * 3600 * 1e9)
-
-    def walk(batches):
-        current, last = None, None
-        for pdf in batches:
-            keys = pdf[key].to_numpy()
-            ts = pdf[time].to_numpy(dtype="datetime64[ns]").astype("int64")
-            init = pdf["_init"].to_numpy(dtype="datetime64[ns]").astype("int64")
-            init_missing = pdf["_init"].isna().to_numpy()
-            fired = [False] * len(pdf)
-            for i in range(len(pdf)):
-                if keys[i] != current:
-                    current = keys[i]
-                    last = None if init_missing[i] else int(init[i])
-                t = int(ts[i])
-                if last is None or t - last > gap:
-                    last = t
-                    fired[i] = True
-            yield pd.DataFrame({key: pdf[key].to_numpy(), match_id: pdf[match_id].to_numpy(), "fired": fired})
-
-    return walk
-
-
-def chain_fired(
-    matches: DataFrame,
-    initial: DataFrame,
-    key: str,
-    time: str,
-    match_id: str,
-    gap_hours: int = 6,
-) -> DataFrame:
-    """Cooldown by pointer doubling over "next eligible match" links (any key size)."""
-    spark = matches.sparkSession
-    checkpoint_dir(spark)
-    gap = F.make_dt_interval(F.lit(0), F.lit(gap_hours))
-    # The matches are read many times below; a reliable checkpoint pins one
-    # copy of them and cuts the lineage before the doubling rounds.
-    base = matches.select(key, time, match_id).checkpoint()
-
-    # next(m) for every match, and the chain start of every key.
-    q_next = base.select(key, (F.col(time) + gap).alias("_q"), F.col(match_id).alias("_src"))
-    nxt = _next_after(base, q_next, key, time, match_id, "_src")
-    keys = base.select(key).distinct().join(initial.select(key, "last_fired"), key, "left")
-    lo = F.to_timestamp(F.lit("0001-01-01 00:00:00"))
-    q_start = keys.select(key, F.coalesce(F.col("last_fired") + gap, lo).alias("_q"), F.lit(0).alias("_src"))
-    start = (
-        _next_after(base, q_start.withColumn("_src", F.lit(None).cast(base.schema[match_id].dataType)),
-                    key, time, match_id, "_src")
-        .where(F.col("n_id").isNotNull())
-        .select(key, F.col("n_id").alias("node"))
+    ship_package(matches.sparkSession)
+    gap = gap_hours * HOUR
+    matches = settle(matches, "matches")
+    # What a key's earlier firing suppresses is left out, so the first match of the rest fires.
+    first = initial.select(F.col(key), F.unix_micros("last_fired").alias("first"))
+    at = F.unix_micros(time)
+    free = matches.select(key, at.alias("t"), F.col(match_id).alias("id")).join(first, key, "left").where(
+        F.col("t").isNotNull() & (F.col("first").isNull() | (F.col("t") > F.col("first") + gap))
     )
-
-    span = base.agg(F.min(time).alias("lo"), F.max(time).alias("hi")).first()
-    if span["lo"] is None:
-        return matches.withColumn("fired", F.lit(False))
-    hours = (span["hi"] - span["lo"]).total_seconds() / 3600.0
-    max_chain = int(hours // gap_hours) + 2
-    levels = max(1, math.ceil(math.log2(max_chain)))
-
-    jumps = [nxt.select(key, F.col("_src").alias("node"), F.col("n_id").alias("to"))
-             .where(F.col("to").isNotNull()).checkpoint()]
-    for _ in range(levels - 1):
-        j = jumps[-1]
-        a, b = j.alias("a"), j.alias("b")
-        nj = (a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.to") == F.col("b.node")))
-              .select(F.col(f"a.{key}").alias(key), F.col("a.node").alias("node"), F.col("b.to").alias("to")))
-        jumps.append(nj.checkpoint())
-
-    reached = start
-    for j in reversed(jumps):
-        step = reached.join(j, [key, "node"]).select(key, F.col("to").alias("node"))
-        reached = reached.unionByName(step).distinct().checkpoint()
-
-    fired = reached.select(F.col(key), F.col("node").alias(match_id), F.lit(True).alias("fired"))
+    sorted_day = F.array_sort(F.collect_list(F.struct("t", "id")))
+    days = free.groupBy(F.col(key).alias("key"), F.floor(F.col("t") / DAY).alias("day")).agg(sorted_day.alias("m"))
+    days = settle(days.select("key", "day", F.col("m.t").alias("times"), F.col("m.id").alias("ids")), "match-days")
+    kinds = dict(days.dtypes)
+    named = f"key {kinds['key']}, day long"
+    tables = days.select("key", "day", "times").mapInArrow(_tables(gap), f"{named}, starts array<long>, exits array<long>")
+    ordered = tables.repartition("key").sortWithinPartitions("key", "day")
+    clocks = ordered.mapInArrow(_chained(gap), f"{named}, clock long")
+    fired = days.join(clocks, ["key", "day"]).select("key", "times", "ids", "clock").mapInArrow(
+        _marked(gap), f"key {kinds['key']}, id {kinds['ids'].removeprefix('array<').removesuffix('>')}"
+    )
+    fired = fired.select(F.col("key").alias(key), F.col("id").alias(match_id), F.lit(True).alias("fired"))
     return matches.join(fired, [key, match_id], "left").withColumn("fired", F.coalesce("fired", F.lit(False)))

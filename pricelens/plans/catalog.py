@@ -134,7 +134,10 @@ def _sort_exprs(sort: str) -> list[Column]:
 
 
 def catalog_page(cards: DataFrame, sort: str = "newest", page: int = 1, limit: int = 48) -> DataFrame:
-    """One sorted page of cards with overall positions and the card total."""
+    """One sorted page of cards with overall positions and the card total.
+
+    eBay rows without a name share one card, which is shown but not counted.
+    """
     if page < 1 or not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"page must be >= 1 and limit within 1..{MAX_PAGE_SIZE}")
     order = _sort_exprs(sort)
@@ -143,7 +146,7 @@ def catalog_page(cards: DataFrame, sort: str = "newest", page: int = 1, limit: i
     # Positions over at most ``limit`` rows: a tiny single-partition window.
     w = Window.orderBy(*order)
     paged = top.withColumn("position", (F.row_number().over(w) + offset).cast("int"))
-    total = cards.agg(F.count(F.lit(1)).alias("total"))
+    total = cards.agg(F.count("_group").alias("total"))
     return paged.crossJoin(F.broadcast(total)).select(
         "position", "canonical_product_id", "name", F.lower("store").alias("site"), "price",
         "scraped_at", "total",
@@ -443,7 +446,7 @@ cards AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (ORDER BY scraped_at DESC NULLS LAST, sha256(canonical_url) ASC NULLS FIRST) AS pos,
-         count(*) OVER () AS total
+         count(grp) OVER () AS total
   FROM cards
 )
 SELECT CAST(pos AS INTEGER) AS position, sha256(canonical_url) AS canonical_product_id, name, lower(store) AS site,
@@ -474,7 +477,7 @@ cards AS (
 _PAGE_SQL = r"""
 , ranked AS (
   SELECT *, row_number() OVER (ORDER BY scraped_at DESC NULLS LAST, sha256(canonical_url) ASC NULLS FIRST) AS pos,
-         count(*) OVER () AS total
+         count(grp) OVER () AS total
   FROM cards
 )
 SELECT CAST(pos AS INTEGER) AS position, sha256(canonical_url) AS canonical_product_id, name, lower(store) AS site,

@@ -9,25 +9,30 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.prices import clean_number, first_number
 from pricelens.functions.times import parse_iso
-from pricelens.session import use_utc
-from pricelens.sources.tables import scrape_records
+from pricelens.session import new_work_dir, use_utc
+from pricelens.sources.tables import exists, scrape_records, settle
 
 PAYLOADS = ["kpis", "price_by_store", "price_by_category", "time_series_by_store",
             "heatmap_store_category", "top_discounts", "recommendations"]
 PIVOT_STORES = {"ebay": "ebay", "jumia": "jumia", "sport-direct": "sport_direct"}
 UNKNOWN = "unknown"
+ENVELOPE_FIELDS = ["generated_at", "source_file"]
+SERVED_ORDER = {"top_discounts": "-discount", "time_series_by_store": "scraped_date"}
 
 
-def analysis_rows(raw: DataFrame) -> DataFrame:
+def analysis_rows(raw: DataFrame, *others: Column) -> DataFrame:
+    """Raw rows fit for analysis; ``others`` are further columns of the raw rows to keep."""
     # Project before removing repeats so the shuffle carries only what is used.
     once = raw.select("_row_key", "_loaded_at", "name", "stars", "current_price", "scraped_at", "store", "source",
-                      "category", "discount").dropDuplicates(["_row_key", "_loaded_at"])
+                      "category", "discount", *others).dropDuplicates(["_row_key", "_loaded_at"])
+    kept = once.columns[10:]
     return (
         once.select(
             "_row_key", "name", "stars",
@@ -36,6 +41,7 @@ def analysis_rows(raw: DataFrame) -> DataFrame:
             F.coalesce(F.lower(F.trim("store")), F.lower(F.trim("source"))).alias("store"),
             F.lower(F.trim("category")).alias("category"),
             first_number(F.col("discount")).alias("discount"),
+            *kept,
         )
         .where((F.col("price") > 0) & F.col("time").isNotNull())
     )
@@ -227,7 +233,7 @@ def dashboard_export(raw: DataFrame, generated_at: datetime, out_dir: str | None
             F.lit(generated_at.isoformat()).alias("generated_at"), "data")
         env.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/json/{name}")
         df.withColumn("generated_at", F.lit(generated_at)).write.mode(mode).parquet(f"{base}/tables/{name}")
-    manifest = manifest.cache()
+    manifest = settle(manifest, "dashboard-manifest")
     files = [f"json/{n}" for n in payloads]
     summary = manifest.agg(F.sum("records").alias("record_count")).first()[0]
     spark.createDataFrame(
@@ -237,6 +243,40 @@ def dashboard_export(raw: DataFrame, generated_at: datetime, out_dir: str | None
     return manifest
 
 
+def served_payload(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One row with a stored dashboard table as JSON: one object for the KPIs, else an array of records.
+
+    Records of unknown shops or categories are left out, those without one
+    are served.  ``found`` is false where the table is missing or empty.
+    """
+    path = f"{out_dir.rstrip('/')}/tables/{name}"
+    missing = spark.range(1).select(
+        F.lit(name).alias("payload"), F.lit(None).cast("timestamp").alias("generated_at"), F.lit(False).alias("found"),
+        F.lit(0).cast("long").alias("records"), F.lit(None).cast("string").alias("data"),
+    )
+    if not exists(spark, path):
+        return missing
+    table = spark.read.parquet(path)
+    fields = [c for c in table.columns if c not in ENVELOPE_FIELDS]
+    known = F.lit(True)
+    for c in {"store", "category", "key"} & set(fields):
+        known = known & (F.coalesce(F.lower(F.trim(c)), F.lit("")) != UNKNOWN)
+    place = F.expr(SERVED_ORDER.get(name, "0"))
+    record = F.struct(place.alias("place"), F.struct(*fields).alias("record"))
+    rows = F.array_sort(F.collect_list(F.when(known, record)))
+    served = table.agg(F.max("generated_at").alias("generated_at"), F.count("*").alias("stored"), rows.alias("rows")).where("stored > 0")
+    records = F.col("rows.record")
+    whole = {"ignoreNullFields": "false"}
+    data = F.to_json(F.get(records, F.lit(0)), whole) if name == "kpis" else F.to_json(records, whole)
+    found = served.select(F.lit(name).alias("payload"), "generated_at", F.lit(True).alias("found"), F.size("rows").cast("long").alias("records"), data.alias("data"))
+    return missing.join(found.select("payload"), "payload", "left_anti").unionByName(found)
+
+
+def serve_dashboard_payloads(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The payloads that the dashboard shows, read from the tables that :func:`dashboard_export` has loaded."""
+    return reduce(DataFrame.union, [served_payload(spark, out_dir, name) for name in PAYLOADS if name != "recommendations"])
+
+
 def approx_median_price_by_store_day(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily approximate median per store (rank error at most n / accuracy)."""
     return (
@@ -303,12 +343,22 @@ def summarize_by_group_job(spark, base_dir):
 
 
 def dashboard_export_job(spark, base_dir, generated_at: datetime | None = None, out_dir=None,
-                         mode="overwrite", dry_run=True):
+                         mode="overwrite", dry_run=False):
+    """Export into ``out_dir``, by default a new folder."""
     use_utc(spark)
     raw = scrape_records(spark, base_dir)
     if generated_at is None:
         generated_at = analysis_rows(raw).agg(F.max("time")).first()[0]
-    return dashboard_export(raw, generated_at, out_dir, mode, dry_run)
+    return dashboard_export(raw, generated_at, out_dir or new_work_dir(spark, "dashboard"), mode, dry_run)
+
+
+def serve_dashboard_payloads_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the tables in ``out_dir``; without one, export the given raw rows first."""
+    use_utc(spark)
+    if out_dir is None:
+        out_dir = new_work_dir(spark, "dashboard")
+        dashboard_export_job(spark, base_dir, out_dir=out_dir)
+    return serve_dashboard_payloads(spark, out_dir)
 
 
 def approx_median_price_by_store_day_job(spark, base_dir):

@@ -4,7 +4,6 @@ import random
 from datetime import datetime, timedelta
 
 import pandas as pd
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -105,23 +104,22 @@ def sequential_cooldown(matches, initial, gap=timedelta(hours=6)):
     return out
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_cooldown_matches_sequential_walk(spark, limit):
+def test_cooldown_matches_sequential_walk(spark):
     rnd = random.Random(11)
     matches = []
-    for i in range(1200):
-        key = 1 if i < 600 else rnd.randint(2, 30)   # one hot key
+    for i in range(2400):
+        key = 1 if i < 900 else rnd.randint(2, 30)   # one hot key
         t = T0 + timedelta(minutes=rnd.randint(0, 60 * 24 * 20))
         matches.append((key, t, i))
     # exactly six hours apart: the second is suppressed
     matches += [(99, T0, 5000), (99, T0 + timedelta(hours=6), 5001), (99, T0 + timedelta(hours=6, seconds=1), 5002)]
     # same time twice: only the smaller id can fire
     matches += [(98, T0, 6001), (98, T0, 6000)]
-    initial = {2: T0 + timedelta(days=3), 99: None}
+    # key 2 fired last in the midst of its matches, key 3 before and key 4 after all of them
+    initial = {1: T0 - timedelta(hours=1), 2: T0 + timedelta(days=3), 3: T0 - timedelta(days=9), 4: T0 + timedelta(days=30), 99: None}
     df = spark.createDataFrame(matches, "k long, t timestamp, m long")
     init = spark.createDataFrame([(k, v) for k, v in initial.items() if v is not None], "k long, last_fired timestamp")
-    # limit 0 sends every key through pointer doubling; the default walks them in groups
-    got = {(r["k"], r["m"]): r["fired"] for r in cooldown_fired(df, init, "k", "t", "m", sequential_limit=limit).collect()}
+    got = {(r["k"], r["m"]): r["fired"] for r in cooldown_fired(df, init, "k", "t", "m").collect()}
     exp = sequential_cooldown(matches, initial)
     assert got == exp
     assert got[(99, 5001)] is False and got[(99, 5002)] is True and got[(98, 6000)] is True and got[(98, 6001)] is False
