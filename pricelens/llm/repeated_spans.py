@@ -2,16 +2,17 @@
 
 Every run of consecutive sentences that is long enough is hashed and looked
 up over all documents.  Sentences covered by a run that stood elsewhere
-before are taken out.
+before are taken out.  A first pass counts the hashes alone; only runs whose
+hash repeats are then written with their place.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ LEAST_SENTENCES, LEAST_WORDS = 2, 25
 # so that a passage is found wherever it stands in there.
 LONGEST_SENTENCE = 40
 WORD = re.compile(r"\S+\s*")
-HASHES = struct.Struct("<qq")
+WORDS_REMEMBERED = 1_000_000
+# Odd factors of the two hashes of a run; a word counts with the factor's power at its place.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
 def sentences(text: str) -> list[tuple[int, int, str]]:
@@ -43,32 +46,64 @@ def sentences(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
-def runs(text: str) -> list[tuple[int, int, int, int]]:
-    """``(start, end, hash, second hash)`` of the shortest sufficient run from every sentence on."""
-    found = sentences(text)
-    forms = [form for _, _, form in found]
-    size = [form.count(" ") + 1 for form in forms]
-    out, stop, words = [], 0, 0
-    for i, (start, _, _) in enumerate(found):
-        while stop < len(found) and (stop - i < LEAST_SENTENCES or words < LEAST_WORDS):
-            words += size[stop]
-            stop += 1
-        if stop - i < LEAST_SENTENCES or words < LEAST_WORDS:
-            break
-        digest = hashlib.blake2b(" ".join(forms[i:stop]).encode(), digest_size=16).digest()
-        out.append((start, found[stop - 1][1], *HASHES.unpack(digest)))
-        words -= size[i]
-    return out
+class RunHasher:
+    """Hashes all runs of a text at once from the hashes of its words, which it remembers."""
+
+    def __init__(self) -> None:
+        self.words: dict[str, bytes] = {}
+        self.powers = [np.ones(1, np.uint64)] * 4
+
+    def _word(self, word: str) -> bytes:
+        if word not in self.words:
+            if len(self.words) >= WORDS_REMEMBERED:
+                self.words.clear()
+            self.words[word] = hashlib.blake2b(word.encode(), digest_size=16).digest()
+        return self.words[word]
+
+    def _powers(self, length: int) -> list[np.ndarray]:
+        """Powers of both factors and of their inverses, in 64 bits."""
+        if len(self.powers[0]) <= length:
+            factors = [f for factor in FACTORS for f in (factor, pow(factor, -1, 1 << 64))]
+            self.powers = [np.cumprod(np.r_[np.uint64(1), np.full(2 * length, f, np.uint64)], dtype=np.uint64) for f in factors]
+        return self.powers
+
+    def runs(self, text: str) -> np.ndarray:
+        """``start, end, hash, second hash`` of the shortest sufficient run from every sentence on, in columns."""
+        found = sentences(text)
+        words = " ".join([form for _, _, form in found]).split(" ")
+        before = np.cumsum([0, *(form.count(" ") + 1 for _, _, form in found)])  # words before each sentence
+        first = np.arange(len(found))
+        stop = np.maximum(first + LEAST_SENTENCES, np.searchsorted(before, before[:-1] + LEAST_WORDS))
+        first = first[stop <= len(found)]
+        stop = stop[: len(first)]
+        if not len(first):
+            return np.zeros((4, 0), np.int64)
+        hashes = np.frombuffer(b"".join(map(self._word, words)), np.uint64).reshape(-1, 2)
+        edges = np.array([(a, b) for a, b, _ in found])
+        columns = [edges[first, 0], edges[stop - 1, 1]]
+        powers = self._powers(len(words))
+        for k in range(2):
+            sums = np.r_[np.uint64(0), np.cumsum(hashes[:, k] * powers[2 * k][: len(words)], dtype=np.uint64)]
+            columns.append(((sums[before[stop]] - sums[before[first]]) * powers[2 * k + 1][before[first]]).view(np.int64))
+        return np.array(columns)
+
+
+_hasher = RunHasher()
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "text_key", "start", "end", "h1", "h2"]
     for batch in batches:
-        ids, keys, texts = (c.to_pylist() for c in batch.columns)
-        rows = [(i, k, *r) for i, k, t in zip(ids, keys, texts) for r in runs(t)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(names))], names=names
-        )
+        found = [_hasher.runs(t) for t in batch.column(2).to_pylist()]
+        row = pa.array(np.repeat(np.arange(len(found)), [r.shape[1] for r in found]))
+        runs = np.concatenate([*found, np.zeros((4, 0), np.int64)], axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, runs)], names=names)
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_hasher.runs(t)[2] for t in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], names=["h1"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -81,9 +116,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     text_batches(docs.sparkSession)
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     columns = "doc_id long, text_key long, start long, end long, h1 long, h2 long"
-    found = settle(texts.mapInArrow(_runs, columns), "span-runs")
-    often = found.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
-    copies = settle(found.join(often, ["h1", "h2"], "left_semi"), "span-copies")
+    often = settle(texts.select("text").mapInArrow(_hashes, "h1 long").groupBy("h1").count().where("count > 1").select("h1"), "span-hashes")
+    copies = settle(texts.mapInArrow(_runs, columns).join(often, "h1", "left_semi"), "span-copies")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "end")
     first = copies.groupBy("h1", "h2").agg(F.min(place).alias("first"))
     overlaps = (
