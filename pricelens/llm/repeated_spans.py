@@ -8,8 +8,6 @@ hash repeats are then written with their place.
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,46 +18,24 @@ from pyspark.sql import functions as F
 from pricelens.llm.shared import text_batches
 from pricelens.sources.tables import read, settle
 
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 # A run starts at any sentence and ends with the first one that brings it to both limits.
 LEAST_SENTENCES, LEAST_WORDS = 2, 25
 # In what has no sentence end for more words than this (tables, lists), every word counts as a sentence,
 # so that a passage is found wherever it stands in there.
 LONGEST_SENTENCE = 40
-WORD = re.compile(r"\S+\s*")
-WORDS_REMEMBERED = 1_000_000
-# Odd factors of the two hashes of a run; a word counts with the factor's power at its place.
+# Odd factors of the two hashes of a run; a character counts with the factor's power at its place.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def sentences(text: str) -> list[tuple[int, int, str]]:
-    """``(start, end, normal form)`` of every sentence with words; case and white space do not matter."""
-    out = []
-    for m in SENTENCE.finditer(text):
-        words = m.group().lower().split()
-        if len(words) <= LONGEST_SENTENCE:
-            if words:
-                out.append((m.start(), m.end(), " ".join(words)))
-        else:
-            parts = WORD.finditer(text, m.start(), m.end())
-            out.extend((part.start(), part.end(), part.group().strip().lower()) for part in parts)
-    return out
-
-
 class RunHasher:
-    """Hashes all runs of a text at once from the hashes of its words, which it remembers."""
+    """Finds and hashes all runs of a text at once, on arrays of its characters."""
 
     def __init__(self) -> None:
-        self.words: dict[str, bytes] = {}
+        every = [chr(i) for i in range(0x110000)]
+        self.space = np.array([c.isspace() for c in every])
+        self.lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in every], np.uint64)
         self.powers = [np.ones(1, np.uint64)] * 4
 
-    def _word(self, word: str) -> bytes:
-        if word not in self.words:
-            if len(self.words) >= WORDS_REMEMBERED:
-                self.words.clear()
-            self.words[word] = hashlib.blake2b(word.encode(), digest_size=16).digest()
-        return self.words[word]
-
     def _powers(self, length: int) -> list[np.ndarray]:
         """Powers of both factors and of their inverses, in 64 bits."""
         if len(self.powers[0]) <= length:
@@ -68,41 +44,61 @@ class RunHasher:
         return self.powers
 
     def runs(self, text: str) -> np.ndarray:
-        """``start, end, hash, second hash`` of the shortest sufficient run from every sentence on, in columns."""
-        found = sentences(text)
-        words = " ".join([form for _, _, form in found]).split(" ")
-        before = np.cumsum([0, *(form.count(" ") + 1 for _, _, form in found)])  # words before each sentence
-        first = np.arange(len(found))
-        stop = np.maximum(first + LEAST_SENTENCES, np.searchsorted(before, before[:-1] + LEAST_WORDS))
-        first = first[stop <= len(found)]
-        stop = stop[: len(first)]
-        if not len(first):
+        """``start, end, hash, second hash`` of the shortest sufficient run from every sentence on, in columns.
+
+        A sentence ends at a full stop, exclamation or question mark or line
+        end.  Case and white space do not matter to the hashes.
+        """
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        seen = np.flatnonzero(~self.space[codes])  # all that follows counts visible characters
+        if not len(seen):
             return np.zeros((4, 0), np.int64)
-        hashes = np.frombuffer(b"".join(map(self._word, words)), np.uint64).reshape(-1, 2)
-        edges = np.array([(a, b) for a, b, _ in found])
-        columns = [edges[first, 0], edges[stop - 1, 1]]
-        powers = self._powers(len(words))
-        for k in range(2):
-            sums = np.r_[np.uint64(0), np.cumsum(hashes[:, k] * powers[2 * k][: len(words)], dtype=np.uint64)]
-            columns.append(((sums[before[stop]] - sums[before[first]]) * powers[2 * k + 1][before[first]]).view(np.int64))
+        shown = codes[seen]
+        mark = (shown == ord(".")) | (shown == ord("!")) | (shown == ord("?"))
+        ended = np.r_[True, mark[:-1]]
+        word = (np.diff(seen, prepend=-2) > 1) | (ended & ~mark)
+        lines = np.cumsum(codes == ord("\n"))[seen]
+        words = np.flatnonzero(word)
+        opens = (ended | (np.diff(lines, prepend=-1) > 0))[words]
+        sentence = np.cumsum(opens) - 1
+        first = np.flatnonzero(opens | (np.bincount(sentence)[sentence] > LONGEST_SENTENCE))  # the word that starts each sentence
+        stop = np.maximum(np.arange(len(first)) + LEAST_SENTENCES, np.searchsorted(np.r_[first, len(words)], first + LEAST_WORDS))
+        stop = stop[stop <= len(first)]
+        edges = np.r_[words[first], len(seen)]
+        a, b = edges[: len(stop)], edges[stop]
+        places = np.r_[seen, len(text)]
+        columns = [places[a], places[b]]
+        value = (self.lower[shown] * np.uint64(2) + word) * np.uint64(FACTORS[1])
+        value = (value ^ (value >> np.uint64(29))) * np.uint64(FACTORS[0])
+        value ^= value >> np.uint64(32)
+        powers = self._powers(len(seen))
+        for power, inverse in (powers[:2], powers[2:]):
+            sums = np.r_[np.uint64(0), np.cumsum(value * power[: len(seen)], dtype=np.uint64)]
+            columns.append(((sums[b] - sums[a]) * inverse[a]).view(np.int64))
         return np.array(columns)
 
 
-_hasher = RunHasher()
+_hashers: list[RunHasher] = []
+
+
+def runs(text: str) -> np.ndarray:
+    if not _hashers:
+        _hashers.append(RunHasher())  # in the worker, once
+    return _hashers[0].runs(text)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "text_key", "start", "end", "h1", "h2"]
     for batch in batches:
-        found = [_hasher.runs(t) for t in batch.column(2).to_pylist()]
+        found = [runs(t) for t in batch.column(2).to_pylist()]
         row = pa.array(np.repeat(np.arange(len(found)), [r.shape[1] for r in found]))
-        runs = np.concatenate([*found, np.zeros((4, 0), np.int64)], axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, runs)], names=names)
+        columns = np.concatenate([*found, np.zeros((4, 0), np.int64)], axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, columns)], names=names)
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_hasher.runs(t)[2] for t in batch.column(0).to_pylist()]
+        found = [runs(t)[2] for t in batch.column(0).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], names=["h1"])
 
 
