@@ -8,6 +8,8 @@ boolean expression evaluated inside the JVM.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,9 +99,25 @@ def fold_sql(c: Column) -> Column:
     return F.translate(F.lower(c), ACCENTED, PLAIN)
 
 
+def _accent_table() -> tuple[str, str]:
+    """Letters with accents and their plain forms, then the accents themselves, which have none."""
+    plain, bare = {}, []
+    for c in map(chr, range(0x80, 0x3000)):
+        letters = [x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x)]
+        if not letters:
+            bare.append(c)
+        elif len(letters) == 1 and letters[0] != c:
+            plain[c] = letters[0]
+    return "".join([*plain, *bare]), "".join(plain.values())
+
+
+EVERY_ACCENTED, EVERY_PLAIN = _accent_table()
+
+
 def fold_text(c: Column) -> Column:
-    """Lower, accents folded, white-space runs to one space, trimmed; null to ''."""
-    return F.trim(F.regexp_replace(fold_sql(F.coalesce(c, F.lit(""))), r"(?U)\s+", " "))
+    """Lower, every accent folded, white-space runs to one space, trimmed; null to ''."""
+    folded = F.translate(F.lower(F.coalesce(c, F.lit(""))), EVERY_ACCENTED, EVERY_PLAIN)
+    return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "))
 
 
 def scraper_haystack(name: Column, features: Column, url: Column) -> Column:

@@ -21,7 +21,7 @@ from pricelens.plans.ingest import (
 from pricelens.plans.models import int_price_daily, latest_load_time, mart_price_trends, model_data_tests, stg_prices
 from pricelens.plans.quality import enforce_gate, gate_critical
 from pricelens.sources.files import blank
-from pricelens.sources.tables import RAW_COLUMNS, read, scrape_records
+from pricelens.sources.tables import RAW_COLUMNS, read, scrape_records, settle
 from pricelens.functions.relevance import warehouse_irrelevant
 from pricelens.session import new_work_dir, use_utc
 
@@ -96,9 +96,8 @@ def daily_batch_run(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
     else:
         raw_v1 = raw_table
     current = spark.read.option("mergeSchema", "true").parquet(raw_v1)
-    new_rows = new_staged_rows(files, current, run_id, run_ts, run_ts, f"exp-{run_id}").cache()
-    counts = append_to_raw_table(new_rows, raw_v1)
-    new_rows.unpersist()
+    new_rows = new_staged_rows(files, current, run_id, run_ts, run_ts, f"exp-{run_id}")
+    counts = append_to_raw_table(settle(new_rows, "new-rows"), raw_v1)
     raw = spark.read.option("mergeSchema", "true").parquet(raw_v1)
     report.append(("load", "rows added by the batch load", counts["rows_added"]))
     report.append(("load", "raw rows after batch load", counts["rows_after"]))

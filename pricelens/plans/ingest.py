@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.ingest_keys import batch_row_key, blank_to_null, resolve_category, resolve_source
@@ -22,8 +22,9 @@ from pricelens.sources.files import (
     REQUIRED_FIELDS, blank, field, file_elements, file_records, is_object, parse_inbox, product_files,
     record_keys,
 )
-from pricelens.sources.tables import RAW_COLUMNS, exists, read, scrape_records
-from pricelens.session import use_utc
+from pricelens.sources.table_sets import TableSet
+from pricelens.sources.tables import RAW_COLUMNS, exists, read, scrape_records, settle
+from pricelens.session import new_work_dir, use_utc
 
 MAX_LISTED_ERRORS = 5
 CELL_COLUMNS = ["name", "current_price", "price_before_discount", "discount", "stars", "availability",
@@ -114,10 +115,6 @@ def staging_report(staged: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("records"))
 
 
-def write_staged(staged: DataFrame, out_dir: str) -> None:
-    staged.write.mode("append").partitionBy("_ingestion_run_id").parquet(out_dir)
-
-
 def ingest_row_keys(files: DataFrame, run_ts: datetime) -> DataFrame:
     """Deterministic row key of every record object so that reloads overwrite."""
     s = _staged_columns(file_records(files))
@@ -180,13 +177,16 @@ def new_staged_rows(files: DataFrame, raw: DataFrame, run_id: str, run_ts: datet
 
 
 def append_to_raw_table(new_rows: DataFrame, table_path: str) -> dict:
-    """Append rows to the raw parquet table (schema grows additively); report counts."""
-    spark = new_rows.sparkSession
-    before = spark.read.option("mergeSchema", "true").parquet(table_path).count() if exists(spark, table_path) else 0
-    added = new_rows.count()
-    new_rows.write.mode("append").parquet(table_path)
-    after = spark.read.option("mergeSchema", "true").parquet(table_path).count()
-    return {"rows_before": before, "rows_added": added, "rows_after": after}
+    """Append rows to the raw parquet table, whose schema grows additively, and report counts.
+
+    The new rows are counted while they are written, those before from the
+    files' footers.
+    """
+    spark, seen = new_rows.sparkSession, Observation()
+    before = spark.read.parquet(table_path).count() if exists(spark, table_path) else 0
+    new_rows.observe(seen, F.count("*").alias("rows")).write.mode("append").parquet(table_path)
+    added = seen.get["rows"]
+    return {"rows_before": before, "rows_added": added, "rows_after": before + added}
 
 
 # ---- category backfill ----------------------------------------------------------
@@ -340,16 +340,13 @@ def retain_last_versions(cells: DataFrame, keep: int = 100) -> DataFrame:
     return whole.select(*cols).unionByName(edge.select(*cols))
 
 
-def replace_cells(compacted: DataFrame, store_path: str) -> str:
-    """Write the compacted store to a new folder next to ``store_path`` and return it.
-
-    Readers switch to the returned folder in one step; the old folder is
-    left for the operator to retire, never overwritten while being read.
-    """
-    import uuid
-    target = f"{store_path.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
-    compacted.write.mode("errorifexists").parquet(target)
-    return target
+def compact_cells(tables: TableSet, keep: int = 100) -> None:
+    """Rewrite the parts of the stored cells in which a cell has more than ``keep`` versions, and publish them together."""
+    crowded = tables.read("cells").groupBy("row_key", "column_name").count().where(F.col("count") > keep)
+    parts = tables.touched("cells", crowded)
+    if parts:
+        tables.replace("cells", retain_last_versions(tables.read("cells", parts), keep), "row_key", parts)
+        tables.publish()
 
 
 def export_new_row_keys(cells: DataFrame, raw: DataFrame) -> DataFrame:
@@ -381,14 +378,16 @@ def drop_unknown_of_run(raw: DataFrame, run_id: str) -> DataFrame:
     return raw.where(~unknown_of_run(run_id))
 
 
-def rewrite_table(table: DataFrame, remove, target_path: str) -> int:
-    """Write ``table`` without the rows matching ``remove`` to ``target_path``, if any match.
+def remove_unknown_of_run(tables: TableSet, run_id: str) -> int:
+    """Take the run's rows of unknown category out of the stored raw table and return their number.
 
-    Returns the number of removed rows; with none nothing is written.
+    Only the run's own part is written anew, and none if there is no such row.
     """
-    removed = table.where(remove).count()
+    rows = tables.read("scrape_records", [run_id])
+    removed = rows.where(unknown_of_run(run_id)).count()
     if removed:
-        table.where(~remove).write.mode("errorifexists").parquet(target_path)
+        tables.replace("scrape_records", drop_unknown_of_run(rows, run_id), "_ingestion_run_id", [run_id])
+        tables.publish()
     return removed
 
 
@@ -411,9 +410,9 @@ def partitioned_raw_prices(raw: DataFrame) -> DataFrame:
 
 
 def write_partitioned_raw_prices(prices: DataFrame, path: str) -> None:
-    """Day partitions, files clustered by source and category for min/max pruning."""
-    (prices.repartition("scrape_date").sortWithinPartitions("source", "category")
-     .write.mode("overwrite").partitionBy("scrape_date").parquet(path))
+    """Day partitions, files clustered by source and category for min/max pruning; a large day gets several files."""
+    (prices.hint("rebalance", "scrape_date").sortWithinPartitions("scrape_date", "source", "category")
+     .write.partitionBy("scrape_date").parquet(path))
 
 
 def price_analytics_daily(raw: DataFrame) -> DataFrame:
@@ -481,9 +480,20 @@ def category_key_map_job(spark, base_dir):
     return category_key_map(_files(spark, base_dir))
 
 
-def backfill_unknown_categories_job(spark, base_dir):
-    files = _files(spark, base_dir)
-    b = backfill_unknown_categories(scrape_records(spark, base_dir), category_key_map(files))
+def backfill_stored_categories(tables: TableSet, raw: DataFrame, key_map: DataFrame) -> DataFrame:
+    """Publish the raw table with filled categories, the key map and a report by key type; return the filled rows."""
+    filled = settle(backfill_unknown_categories(raw, key_map), "filled-categories")
+    tables.replace("scrape_records", filled.select(*raw.columns), "_ingestion_run_id", count=1)
+    tables.replace("category_keys", key_map, "key_value", count=1)
+    tables.replace("backfill_report", backfill_report(filled), "matched_by", count=1)
+    tables.publish()
+    return filled
+
+
+def backfill_unknown_categories_job(spark, base_dir, folder=None):
+    tables = TableSet(spark, folder or new_work_dir(spark, "backfill"))
+    key_map = settle(category_key_map(_files(spark, base_dir)), "category-keys")
+    b = backfill_stored_categories(tables, scrape_records(spark, base_dir), key_map)
     return b.select("_row_key", "_loaded_at", "product_url", "old_category", "category")
 
 
@@ -492,9 +502,14 @@ def latest_cell_rows_job(spark, base_dir):
     return latest_cell_rows(read(spark, base_dir, "cell_versions"))
 
 
-def retain_last_versions_job(spark, base_dir, keep: int = 100):
+def retain_last_versions_job(spark, base_dir, keep: int = 100, folder=None):
+    """Compact the cell store in ``folder``; a new one is first filled with the given cells."""
     use_utc(spark)
-    return retain_last_versions(read(spark, base_dir, "cell_versions"), keep)
+    tables = TableSet(spark, folder or new_work_dir(spark, "cells"))
+    if "cells" not in tables.tables:
+        tables.replace("cells", read(spark, base_dir, "cell_versions"), "row_key")
+    compact_cells(tables, keep)
+    return tables.read("cells")
 
 
 def export_new_row_keys_job(spark, base_dir):
@@ -510,14 +525,20 @@ def latest_run_id(raw: DataFrame) -> str:
     return raw.agg(F.max("_ingestion_run_id")).first()[0]
 
 
-def drop_unknown_of_run_job(spark, base_dir, run_id=None):
-    raw = scrape_records(spark, base_dir)
-    return drop_unknown_of_run(raw, run_id or latest_run_id(raw))
+def drop_unknown_of_run_job(spark, base_dir, run_id=None, folder=None):
+    """Clean the raw table in ``folder``; a new one is first filled with the given rows."""
+    tables = TableSet(spark, folder or new_work_dir(spark, "raw-table"))
+    if "scrape_records" not in tables.tables:
+        tables.replace("scrape_records", scrape_records(spark, base_dir), "_ingestion_run_id", count=0)
+    remove_unknown_of_run(tables, run_id or latest_run_id(tables.read("scrape_records")))
+    return tables.read("scrape_records")
 
 
-def partitioned_raw_prices_job(spark, base_dir):
+def partitioned_raw_prices_job(spark, base_dir, path=None):
     use_utc(spark)
-    return partitioned_raw_prices(scrape_records(spark, base_dir))
+    prices, path = partitioned_raw_prices(scrape_records(spark, base_dir)), path or new_work_dir(spark, "raw-prices")
+    write_partitioned_raw_prices(prices, path)
+    return spark.read.parquet(path).select(*prices.columns)
 
 
 def price_analytics_daily_job(spark, base_dir):

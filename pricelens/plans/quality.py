@@ -17,7 +17,7 @@ from pricelens.functions.relevance import (
 )
 from pricelens.functions.text import NEW_WINDOW_SUFFIX
 from pricelens.sources.tables import scrape_records
-from pricelens.session import ship_package
+from pricelens.session import new_work_dir, ship_package
 
 KNOWN_STORES = ["jumia", "ebay", "sport-direct"]
 MAX_NAME_LENGTH = 300
@@ -109,14 +109,10 @@ def completeness(raw: DataFrame) -> DataFrame:
     return raw.withColumn("completeness", score).withColumn("quarantined", F.col("completeness") < QUARANTINE_BELOW)
 
 
-def quarantine_low_quality(raw: DataFrame) -> DataFrame:
-    return completeness(raw).select("_row_key", "_loaded_at", "completeness", "quarantined")
-
-
-def write_quarantine(raw: DataFrame, out_dir: str) -> None:
-    scored = completeness(raw)
-    scored.where("quarantined").write.mode("append").parquet(f"{out_dir.rstrip('/')}/quarantine")
-    scored.where(~F.col("quarantined")).write.mode("append").parquet(f"{out_dir.rstrip('/')}/accepted")
+def write_quarantine(raw: DataFrame, folder: str) -> DataFrame:
+    """Write the scored rows to ``folder``, quarantined rows apart from accepted ones, and return them."""
+    completeness(raw).write.partitionBy("quarantined").parquet(folder)
+    return raw.sparkSession.read.parquet(folder).withColumn("quarantined", F.col("quarantined").cast("boolean"))
 
 
 def price_parser_matrix(raw: DataFrame) -> DataFrame:
@@ -223,8 +219,9 @@ def gate_soft_job(spark, base_dir):
     return gate_soft(scrape_records(spark, base_dir))
 
 
-def quarantine_low_quality_job(spark, base_dir):
-    return quarantine_low_quality(scrape_records(spark, base_dir))
+def quarantine_low_quality_job(spark, base_dir, folder=None):
+    scored = write_quarantine(scrape_records(spark, base_dir), folder or new_work_dir(spark, "quarantine"))
+    return scored.select("_row_key", "_loaded_at", "completeness", "quarantined")
 
 
 def price_parser_matrix_job(spark, base_dir):

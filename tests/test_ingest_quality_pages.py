@@ -185,3 +185,55 @@ def test_pages(spark):
     recs = {r["page_id"]: r for r in P.extract_page_records(pages).collect()}
     assert recs[2]["name"] == "Gloves" and recs[2]["price_before_discount"] == "US $40.00"
     assert recs[1]["current_price"] == "1,299.00 Dhs" and recs[1]["availability"] == "In Stock"
+
+
+def test_stored_raw_table_changes_only_where_rows_go(spark, odd):
+    from pricelens.session import new_work_dir
+    from pricelens.sources.table_sets import TableSet
+    from pricelens.sources.tables import scrape_records
+
+    folder, raw = new_work_dir(spark, "raw-test"), scrape_records(spark, odd)
+    run = raw.where(I.unknown_of_run("none") | F.lower(F.trim("category")).isin("", "unknown")).agg(F.max("_ingestion_run_id")).first()[0]
+    tables = TableSet(spark, folder)
+    tables.replace("scrape_records", raw, "_ingestion_run_id", count=0)
+    tables.publish()
+    before = dict(tables.tables["scrape_records"]["folders"])
+    removed = I.remove_unknown_of_run(tables, run)
+    after = tables.tables["scrape_records"]["folders"]
+    assert removed > 0 and tables.read("scrape_records").count() == raw.count() - removed
+    assert {part for part in before if before[part] != after.get(part)} == {run}
+    assert I.remove_unknown_of_run(tables, run) == 0 and tables.number == 2
+
+
+def test_crowded_cells_are_compacted_in_place(spark):
+    from pricelens.session import new_work_dir
+    from pricelens.sources.table_sets import TableSet
+
+    cells = spark.range(500).selectExpr(
+        "if(id < 300, 'hot', concat('k', id)) as row_key", "'price' as column_name", "timestamp_seconds(id * 7200) as version_ts", "string(id) as value")
+    tables = TableSet(spark, new_work_dir(spark, "cells-test"))
+    tables.replace("cells", cells, "row_key")
+    before = dict(tables.tables["cells"]["folders"])
+    I.compact_cells(tables, keep=100)
+    left = tables.read("cells")
+    assert left.count() == 300 and left.where("row_key = 'hot'").agg(F.min(F.col("value").cast("int"))).first()[0] == 200
+    assert sum(before[p] != f for p, f in tables.tables["cells"]["folders"].items()) == 1
+    number = tables.number
+    I.compact_cells(tables, keep=100)
+    assert tables.number == number
+
+
+def test_appended_rows_are_counted_while_written(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "_row_key string, name string")
+    assert I.append_to_raw_table(rows, path) == {"rows_before": 0, "rows_added": 2, "rows_after": 2}
+    more = rows.limit(1).withColumn("colour", F.lit("red"))
+    assert I.append_to_raw_table(more, path) == {"rows_before": 2, "rows_added": 1, "rows_after": 3}
+
+
+def test_every_accent_is_folded(spark):
+    words = {"Főétel": "foetel", "Škoda  ŻÓŁĆ": "skoda zołc", "café": "cafe", "ÅNGSTRÖM": "angstrom", "Ёлка": "елка", None: ""}
+    table = spark.createDataFrame([(w, f) for w, f in words.items()], "word string, folded string")
+    from pricelens.functions.relevance import fold_text
+
+    assert table.where(fold_text(F.col("word")) != F.col("folded")).count() == 0
