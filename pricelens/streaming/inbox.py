@@ -2,18 +2,22 @@
 
 Each message body is one scrape record.  Rejected messages go to a
 quarantine folder with the reason.  Every accepted record becomes cells
-(row_key, column_name, version_ts, value); a key already stored is never
-written again, so redeliveries and replays after a restart change nothing.
+(row_key, column_name, version_ts, value).  The stream's state knows the keys
+that have arrived, so redeliveries change nothing and the store is never read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricelens.functions.ingest_keys import resolve_category, resolve_source, stream_row_key
-from pricelens.session import new_work_dir, use_utc
+from pricelens.session import new_work_dir, ship_package, use_utc
 from pricelens.sources.files import field, parse_inbox, variant_text
 from pricelens.sources.tables import exists
 from pricelens.streaming.common import run_to_completion, stream_table
@@ -22,13 +26,8 @@ CELL_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType()), T.StructField("column_name", T.StringType()),
     T.StructField("version_ts", T.TimestampType()), T.StructField("value", T.StringType()),
 ])
-# The cell store is partitioned by a hash bucket of the row key, so checking
-# a micro-batch's keys against the store reads only the buckets they fall in.
-KEY_BUCKETS = 256
-
-
-def key_bucket(c):
-    return F.pmod(F.xxhash64(c), F.lit(KEY_BUCKETS)).cast("int")
+# A message can be delivered again within so many days of the last time; then its key is forgotten, so the state stays bounded.
+REDELIVERY_DAYS = 30
 
 
 def message_cells(messages: DataFrame) -> DataFrame:
@@ -56,36 +55,38 @@ def message_cells(messages: DataFrame) -> DataFrame:
     return fields.unionByName(meta)
 
 
-def first_arrival_cells(cells: DataFrame) -> DataFrame:
-    """One cell per (row_key, column): the value of the earliest message carrying the key."""
-    first = cells.groupBy("row_key").agg(F.min("received_at").alias("version_ts"))
-    return (cells.join(first, "row_key").where(F.col("received_at") == F.col("version_ts"))
-            .groupBy("row_key", "column_name", "version_ts").agg(F.min("value").alias("value")))
+def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The cells of a row key's earliest message, if the key is new; a key without messages for long is forgotten."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    cells = pd.concat(list(batches))
+    last = cells.received_at.max()
+    if not state.exists:
+        first = cells.received_at.min()
+        state.update((first.to_pydatetime(),))
+        cells = cells[cells.received_at == first].groupby("column_name", as_index=False).value.min()
+        yield cells.assign(row_key=key[0], version_ts=first)[CELL_SCHEMA.names]
+    state.setTimeoutTimestamp(int(last.timestamp() * 1000) + 2 * REDELIVERY_DAYS * 86_400_000)
+
+
+def first_arrivals(cells: DataFrame) -> DataFrame:
+    """A stream of cells without those of redelivered messages, whose row keys have arrived before."""
+    return cells.withWatermark("received_at", f"{REDELIVERY_DAYS} days").groupBy("row_key").applyInPandasWithState(
+        _first_message, CELL_SCHEMA, "first timestamp", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Bring the cell store and the rejects in ``out_dir`` up to date with the inbox; a restart goes on where it stopped."""
     use_utc(spark)
+    ship_package(spark)
+    paths = {k: f"{out_dir}/{k}" for k in ("cells", "rejected")}
     messages = stream_table(spark, base_dir, "inbox_messages")
-    paths = {k: f"{out_dir}/{k}" for k in ("cells", "rejected", "_ckpt")}
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        parse_inbox(batch).where(F.col("reason").isNotNull()).select("message_id", "received_at", "reason") \
-            .write.mode("overwrite").parquet(f"{paths['rejected']}/batch={batch_id}")
-        new = first_arrival_cells(message_cells(batch)).withColumn("key_bucket", key_bucket(F.col("row_key")))
-        if exists(spark, paths["cells"]):
-            # Keys stored by earlier batches; the bucket equality lets Spark prune store partitions.
-            layout = T.StructType([*CELL_SCHEMA.fields, new.schema["key_bucket"], T.StructField("batch", T.LongType())])
-            stored = (spark.read.schema(layout).parquet(paths["cells"]).where(F.col("batch") != batch_id)
-                      .select("key_bucket", "row_key").distinct())
-            new = new.join(stored, ["key_bucket", "row_key"], "left_anti")
-        new.select("row_key", "column_name", "version_ts", "value", "key_bucket") \
-            .write.mode("overwrite").partitionBy("key_bucket").parquet(f"{paths['cells']}/batch={batch_id}")
-        batch.unpersist()
-
-    q = (messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths["_ckpt"])
-         .trigger(availableNow=True).queryName("inbox_ingest").start())
-    run_to_completion(q)
+    rejected = parse_inbox(messages).where(F.col("reason").isNotNull()).select("message_id", "received_at", "reason")
+    for name, rows in (("cells", first_arrivals(message_cells(messages))), ("rejected", rejected)):
+        query = (rows.writeStream.format("parquet").option("path", paths[name]).option("checkpointLocation", f"{out_dir}/_ckpt_{name}")
+                 .trigger(availableNow=True).queryName(f"inbox_{name}").start())
+        run_to_completion(query)
     return paths
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import events as E
+from pricelens.session import new_work_dir
 from pricelens.sources.tables import read
 from pricelens.streaming import alerts, feeds, inbox, trending
 
@@ -79,9 +80,10 @@ def test_trending_windows_equal_pandas(spark, odd):
 
 
 def test_inbox_ingest_is_idempotent_and_keeps_first_arrival(spark, odd):
-    first = rows(inbox.inbox_stream_ingest_job(spark, odd))
-    again = rows(inbox.inbox_stream_ingest_job(spark, odd))
-    assert first == again
+    folder = new_work_dir(spark, "inbox-test")
+    first = rows(inbox.read_cells(spark, inbox.run_inbox_ingest(spark, odd, folder)["cells"]))
+    # The restarted stream finds no new message; a message sent again is known from the stream's state.
+    assert rows(inbox.read_cells(spark, inbox.run_inbox_ingest(spark, odd, folder)["cells"])) == first
     assert len({(rk, col) for rk, col, _, _ in first}) == len(first)
     keys = {}
     for row_key, _col, ts, _ in first:
@@ -98,3 +100,15 @@ def test_inbox_ingest_is_idempotent_and_keeps_first_arrival(spark, odd):
         if isinstance(body, dict):
             ok.append(r.received_at)
     assert min(ok).to_pydatetime() == min(ts for ts_set in keys.values() for ts in ts_set)
+
+
+def test_messages_sent_again_later_change_nothing(spark, odd, tmp_path):
+    inbox_folder = tmp_path / "tables" / "inbox_messages.parquet"
+    messages = read(spark, odd, "inbox_messages")
+    messages.where("message_id % 3 > 0").coalesce(1).write.parquet(str(inbox_folder))
+    out = new_work_dir(spark, "inbox-test")
+    first = rows(inbox.read_cells(spark, inbox.run_inbox_ingest(spark, str(tmp_path / "tables"), out)["cells"]))
+    later = F.col("received_at") + F.expr("interval 2 days")
+    messages.withColumn("received_at", later).coalesce(1).write.mode("append").parquet(str(inbox_folder))
+    both = rows(inbox.read_cells(spark, inbox.run_inbox_ingest(spark, str(tmp_path / "tables"), out)["cells"]))
+    assert set(first) < set(both) and len({r[:2] for r in both}) == len(both)
