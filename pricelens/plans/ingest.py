@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.ingest_keys import batch_row_key, blank_to_null, resolve_category, resolve_source
@@ -179,14 +179,13 @@ def new_staged_rows(files: DataFrame, raw: DataFrame, run_id: str, run_ts: datet
 def append_to_raw_table(new_rows: DataFrame, table_path: str) -> dict:
     """Append rows to the raw parquet table, whose schema grows additively, and report counts.
 
-    The new rows are counted while they are written, those before from the
-    files' footers.
+    The rows are computed once; both counts come from the files' footers.
     """
-    spark, seen = new_rows.sparkSession, Observation()
+    spark = new_rows.sparkSession
     before = spark.read.parquet(table_path).count() if exists(spark, table_path) else 0
-    new_rows.observe(seen, F.count("*").alias("rows")).write.mode("append").parquet(table_path)
-    added = seen.get["rows"]
-    return {"rows_before": before, "rows_added": added, "rows_after": before + added}
+    new_rows.write.mode("append").parquet(table_path)
+    after = spark.read.parquet(table_path).count()
+    return {"rows_before": before, "rows_added": after - before, "rows_after": after}
 
 
 # ---- category backfill ----------------------------------------------------------

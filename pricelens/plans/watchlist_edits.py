@@ -15,8 +15,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators.latest import latest_per
 from pricelens.operators.ordering import ordered_cumsum
-from pricelens.plans.catalog import listing_cards
+from pricelens.plans.catalog import CARD_COLUMNS, LISTING_ORDER, card_fields, priced_rows
 from pricelens.session import new_work_dir, use_utc
 from pricelens.sources.table_sets import TableSet
 from pricelens.sources.tables import read, scrape_records, settle
@@ -79,7 +80,10 @@ def changed_watchlist(watchlist: DataFrame, decided: DataFrame, raw: DataFrame)
         .join(patches.groupBy("item_id").agg(*newest), "item_id", "left")
         .withColumns({f: F.when(F.col(f"new_{f}").isNull(), F.col(f)).otherwise(F.col(f"new_{f}.new.{f}")) for f in PATCHABLE})
     )
-    cards = listing_cards(raw).select("canonical_product_id", F.col("title").alias("product_title"), F.col("image_url").alias("product_image_url"), "category")
+    wanted = applied.where("op = 'add'").select("canonical_product_id").distinct()
+    scrapes = priced_rows(raw).join(wanted, "canonical_product_id", "left_semi")
+    cards = card_fields(latest_per(scrapes, ["canonical_product_id"], LISTING_ORDER, CARD_COLUMNS)).select(
+        "canonical_product_id", F.col("title").alias("product_title"), F.col("image_url").alias("product_image_url"), "category")
     added = applied.where("op = 'add'").drop("item_id").join(cards, "canonical_product_id", "left").select(
         F.col("result_id").alias("item_id"), *PAIR, "product_title", "product_image_url", "category", "alert_threshold_pct", "target_price",
         F.coalesce("alert_enabled", F.lit(True)).alias("alert_enabled"), "preferred_site", F.col("requested_at").alias("added_at"),

@@ -223,7 +223,7 @@ def test_crowded_cells_are_compacted_in_place(spark):
     assert tables.number == number
 
 
-def test_appended_rows_are_counted_while_written(spark, tmp_path):
+def test_appended_rows_are_counted(spark, tmp_path):
     path = str(tmp_path / "raw")
     rows = spark.createDataFrame([("a", "1"), ("b", "2")], "_row_key string, name string")
     assert I.append_to_raw_table(rows, path) == {"rows_before": 0, "rows_added": 2, "rows_after": 2}
