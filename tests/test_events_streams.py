@@ -2,13 +2,15 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import events as E
-from pricelens.session import new_work_dir
+from pricelens.session import checkpoint_dir, new_work_dir
 from pricelens.sources.tables import read
 from pricelens.streaming import alerts, feeds, inbox, trending
 
@@ -112,3 +114,56 @@ def test_messages_sent_again_later_change_nothing(spark, odd, tmp_path):
     messages.withColumn("received_at", later).coalesce(1).write.mode("append").parquet(str(inbox_folder))
     both = rows(inbox.read_cells(spark, inbox.run_inbox_ingest(spark, str(tmp_path / "tables"), out)["cells"]))
     assert set(first) < set(both) and len({r[:2] for r in both}) == len(both)
+
+
+def popular_product(spark, folder, events=600, watchers=2500):
+    """Made-up tables in which one product has many events and many watchers, more than one part holds."""
+    spark.range(events).selectExpr(
+        "id event_id", "'p' canonical_product_id", "'Ball' product_title", "'ebay' site", "'http://shop/p' listing_url",
+        "'team_football' category", "double(10 + id % 7) price_usd", "20D price_original_usd", "'USD' currency_raw", "true in_stock",
+        "double(id * 37 % 60) discount_pct", "80 data_quality_score", "timestamp'2026-03-02' + make_interval(0, 0, 0, 0, 0, id * 11 % 4000) received_at",
+    ).write.parquet(f"{folder}/price_events.parquet")
+    spark.range(watchers).selectExpr(
+        "id item_id", "id % 50 user_id", "'p' canonical_product_id", "'Ball' product_title", "true alert_enabled",
+        "if(id % 3 = 0, null, cast(id % 70 as decimal(5,2))) alert_threshold_pct", "if(id % 5 = 0, cast(8 + id % 9 as decimal(12,4)), null) target_price",
+        "if(id % 4 = 0, timestamp'2026-03-02 20:00:00', null) last_alerted_at",
+    ).write.parquet(f"{folder}/watchlist.parquet")
+    spark.range(50).selectExpr("id user_id", "concat(id, '@example.org') email", "true email_verified", "id % 10 > 0 is_active").write.parquet(f"{folder}/app_users.parquet")
+    spark.range(40).selectExpr("id user_id", "cast(55 as decimal(5,2)) global_alert_threshold", "true email_notifications").write.parquet(f"{folder}/user_prefs.parquet")
+    spark.range(30).selectExpr(
+        "id user_id", "timestamp'2026-03-02' created_at", "timestamp'2026-03-03' expires_at", "cast(null as timestamp) revoked_at",
+    ).write.parquet(f"{folder}/user_sessions.parquet")
+
+
+@pytest.fixture(scope="module")
+def popular(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("popular"))
+    popular_product(spark, folder)
+    return folder
+
+
+def stored_rows(spark):
+    """Rows of every parquet file below the checkpoint folder."""
+    return sum(pq.read_metadata(f).num_rows for f in Path(checkpoint_dir(spark)).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job", [E.fanout_counters_job])
+def test_pairs_of_a_popular_product_are_not_stored(spark, popular, job):
+    before = stored_rows(spark)
+    assert job(spark, popular).count() > 0
+    assert stored_rows(spark) - before <= 4 * 600
+
+
+def test_popular_product_is_decided_like_a_sequential_walk(spark, popular):
+    ev, wl, pr, us, se = tables(spark, popular, "price_events", "watchlist", "user_prefs", "app_users", "user_sessions")
+    m = E.alert_matches(ev, wl, pr, us).select("item_id", "event_id", "received_at", "last_alerted_at").toPandas()
+    exp = {}
+    for item, g in m.sort_values(["received_at", "event_id"]).groupby("item_id", sort=False):
+        last = g.last_alerted_at.iloc[0]
+        for r in g.itertuples():
+            exp[item, r.event_id] = fire = pd.isna(last) or r.received_at - last > timedelta(hours=6)
+            last = r.received_at if fire else last
+    got = E.alert_cooldown_batch(ev, wl, pr, us).toPandas()
+    assert len(got) == len(exp) and dict(zip(zip(got.item_id, got.event_id), got.fired)) == exp
+    total = E.fanout_counters(ev, wl, pr, us, se).agg(F.sum("subscribers"), F.sum("matched"), F.sum("alerted")).first()
+    assert tuple(total) == (E.event_subscribers(ev, wl, pr, us).count(), len(exp), sum(exp.values()))
