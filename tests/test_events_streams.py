@@ -147,7 +147,7 @@ def stored_rows(spark):
     return sum(pq.read_metadata(f).num_rows for f in Path(checkpoint_dir(spark)).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("job", [E.fanout_counters_job, E.alert_cooldown_batch_job])
+@pytest.mark.parametrize("job", [E.fanout_counters_job, E.alert_cooldown_batch_job, E.email_queue_job])
 def test_pairs_of_a_popular_product_are_not_stored(spark, popular, job):
     before = stored_rows(spark)
     assert job(spark, popular).count() > 0
