@@ -167,3 +167,9 @@ def test_popular_product_is_decided_like_a_sequential_walk(spark, popular):
     assert len(got) == len(exp) and dict(zip(zip(got.item_id, got.event_id), got.fired)) == exp
     total = E.fanout_counters(ev, wl, pr, us, se).agg(F.sum("subscribers"), F.sum("matched"), F.sum("alerted")).first()
     assert tuple(total) == (E.event_subscribers(ev, wl, pr, us).count(), len(exp), sum(exp.values()))
+
+
+def test_subscribers_of_a_popular_product_are_spread_over_tasks(spark, popular, monkeypatch):
+    monkeypatch.setattr(E, "EVENTS_PER_PART", 50)
+    per_task = [r["count"] for r in E.event_subscribers_job(spark, popular).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.6 * sum(per_task)
