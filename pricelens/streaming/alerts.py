@@ -1,82 +1,31 @@
 """Price-event alert stream.
 
-events (stream) -> validate (rejects quarantined) -> subscribers (static join)
--> match -> per-item cooldown clock in state -> alerts, email queue and
-last-alert times appended per micro-batch.
+events (stream) -> validate (rejects quarantined) -> subscribers' thresholds and
+cooldown -> alerts, email queue and last-alert times appended per micro-batch.
+A micro-batch starts from the last-alert times that the earlier ones wrote, so
+the cooldown survives restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pricelens.plans.events import (
-    COOLDOWN_HOURS, alert_rows, email_queue_from, match_rule, subscriber_table, validate_price_events,
-)
+from pricelens.plans.events import alert_rows, all_fired_alerts, email_queue_from, validate_price_events
 from pricelens.session import new_work_dir, ship_package, use_utc
-from pricelens.sources.tables import read
-from pricelens.sources.tables import exists
+from pricelens.sources.tables import exists, read
 from pricelens.streaming.common import run_to_completion, stream_table
 
-# Columns carried through the cooldown so each micro-batch can write its
-# alerts and emails without looking anything up again.
-MATCH_FIELDS = [
-    ("item_id", T.LongType()), ("event_id", T.LongType()), ("received_at", T.TimestampType()),
-    ("user_id", T.LongType()), ("canonical_product_id", T.StringType()), ("event_title", T.StringType()),
-    ("site", T.StringType()), ("listing_url", T.StringType()), ("price_original_usd", T.DoubleType()),
-    ("price", T.DoubleType()), ("discount", T.DoubleType()), ("email", T.StringType()),
-    ("email_verified", T.BooleanType()), ("email_notifications", T.BooleanType()),
-]
-MATCH_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MATCH_FIELDS] + [T.StructField("fired", T.BooleanType())])
-STATE_SCHEMA = T.StructType([T.StructField("last_fired", T.TimestampType())])
-
-
-def _cooldown_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Walk one item's matches of this micro-batch in order, moving its last-fire clock."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "event_id"])
-    if state.exists:
-        last = state.get[0]
-    else:
-        initial = pdf["last_alerted_at"].dropna()
-        last = initial.iloc[0] if len(initial) else None
-    last = None if last is None or pd.isna(last) else pd.Timestamp(last)
-    gap = timedelta(hours=COOLDOWN_HOURS)
-    fired = []
-    for t in pdf["received_at"]:
-        t = pd.Timestamp(t)
-        ok = last is None or (t - last) > gap
-        if ok:
-            last = t
-        fired.append(ok)
-    if last is not None:
-        state.update((last.to_pydatetime(),))
-    out = pdf[[n for n, _ in MATCH_FIELDS]].copy()
-    out["fired"] = fired
-    yield out
-
 
-def alert_stream(events: DataFrame, watchlist: DataFrame, prefs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decided matches with their event and subscriber columns, rejected events) as streams."""
-    checked = validate_price_events(events)
-    rejected = checked.where(~F.col("valid")).select("event_id", "received_at", "reason")
-    ev = checked.where("valid").select(
-        "event_id", "canonical_product_id", "received_at", "price", "discount", "price_original_usd",
-        F.col("product_title").alias("event_title"), "site", "listing_url")
-    subs = subscriber_table(watchlist, prefs, users)
-    matches = ev.join(subs, "canonical_product_id").where(match_rule())
-    decided = (
-        matches.select(*[n for n, _ in MATCH_FIELDS], "last_alerted_at")
-        .groupBy("item_id")
-        .applyInPandasWithState(_cooldown_state, MATCH_SCHEMA, STATE_SCHEMA, "append",
-                                GroupStateTimeout.NoTimeout)
-    )
-    return decided, rejected, matches
+def with_alert_times(watchlist: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The watchlist with each item's last alert time as it was before this micro-batch."""
+    spark = watchlist.sparkSession
+    if not exists(spark, path):
+        return watchlist
+    written = spark.read.schema("item_id long, last_alerted_at timestamp, batch long").parquet(path).where(F.col("batch") < batch_id)
+    last = written.groupBy("item_id").agg(F.max("last_alerted_at").alias("_last"))
+    return watchlist.join(last, "item_id", "left").withColumn("last_alerted_at", F.greatest("last_alerted_at", "_last")).drop("_last")
 
 
 def run_price_event_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -86,11 +35,13 @@ def run_price_event_alerts(spark: SparkSession, base_dir: str, out_dir: str) ->
     events = stream_table(spark, base_dir, "price_events")
     watchlist, prefs, users, sessions = [read(spark, base_dir, n) for n in
                                          ("watchlist", "user_prefs", "app_users", "user_sessions")]
-    decided, rejected, _ = alert_stream(events, watchlist, prefs, users)
+    checked = validate_price_events(events)
+    rejected = checked.where(~F.col("valid")).select("event_id", "received_at", "reason")
     paths = {k: f"{out_dir}/{k}" for k in ("alerts", "emails", "last_alert", "rejected", "_ckpt_alerts",
                                            "_ckpt_rejected")}
     def write_alerts(batch: DataFrame, batch_id: int) -> None:
-        detail = batch.where("fired").cache()
+        timed = with_alert_times(watchlist, paths["last_alert"], batch_id)
+        detail = all_fired_alerts(batch, timed, prefs, users).cache()
         # One folder per micro-batch, overwritten on replay: a restarted batch
         # replaces its own output and never duplicates it.
         alert_rows(detail).write.mode("overwrite").parquet(f"{paths['alerts']}/batch={batch_id}")
@@ -99,7 +50,7 @@ def run_price_event_alerts(spark: SparkSession, base_dir: str, out_dir: str) ->
             .write.mode("overwrite").parquet(f"{paths['last_alert']}/batch={batch_id}")
         detail.unpersist()
 
-    q1 = (decided.writeStream.foreachBatch(write_alerts).outputMode("append")
+    q1 = (events.writeStream.foreachBatch(write_alerts).outputMode("append")
           .option("checkpointLocation", paths["_ckpt_alerts"]).trigger(availableNow=True)
           .queryName("price_event_alerts").start())
     q2 = (rejected.writeStream.format("parquet").option("path", paths["rejected"])

@@ -173,3 +173,17 @@ def test_subscribers_of_a_popular_product_are_spread_over_tasks(spark, popular,
     monkeypatch.setattr(E, "EVENTS_PER_PART", 50)
     per_task = [r["count"] for r in E.event_subscribers_job(spark, popular).groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.6 * sum(per_task)
+
+
+def test_cooldown_lasts_from_one_start_of_the_stream_to_the_next(spark, popular, tmp_path):
+    """The second half of the events comes after a restart and meets the alert times of the first."""
+    base = tmp_path / "tables"
+    for name in ("watchlist", "user_prefs", "app_users", "user_sessions"):
+        read(spark, popular, name).write.parquet(f"{base}/{name}.parquet")
+    (events,) = tables(spark, popular, "price_events")
+    for late in (False, True):
+        half = events.where((F.col("received_at") >= F.lit("2026-03-03 06:00:00").cast("timestamp")) == F.lit(late))
+        half.coalesce(1).write.mode("append").parquet(f"{base}/price_events.parquet")
+        paths = alerts.run_price_event_alerts(spark, str(base), str(tmp_path / "out"))
+    got = spark.read.parquet(paths["alerts"]).select(*alerts.ALERT_COLUMNS)
+    assert rows(got) == rows(E.price_event_alerts(*tables(spark, popular, "price_events", "watchlist", "user_prefs", "app_users")))
