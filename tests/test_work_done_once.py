@@ -1,6 +1,6 @@
 """Steps that read their rows several times read them from files, not from the raw table anew."""
 
-from pricelens.plans import drops
+from pricelens.plans import dashboard, drops
 
 
 def watch(monkeypatch, module, name):
@@ -19,3 +19,9 @@ def test_stock_model_accuracy_fits_stored_pairs(spark, small, monkeypatch):
     seen = watch(monkeypatch, drops, "fit_stock_model")
     drops.stock_model_accuracy_job(spark, small)
     assert seen == [False]
+
+
+def test_dashboard_payloads_share_stored_rows(spark, small, monkeypatch):
+    seen = watch(monkeypatch, dashboard, "kpis")
+    dashboard.dashboard_export_job(spark, small)
+    assert seen == [False]
