@@ -38,8 +38,10 @@ def refresh_serving_marts(raw: DataFrame, target: str, as_of: datetime | None =
     use_utc(spark)
     as_of = as_of or latest_valid_time(raw)
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    tables = [mart_price_drops(raw), trending_mart(raw, as_of), latest_site_prices(raw), product_stats(raw, as_of), brand_rankings(raw)]
-    for mart, table in zip(MARTS, tables, strict=True):
+    mart_price_drops(raw).write.parquet(f"{target}/{version}/{MARTS[0]}")
+    drops = spark.read.parquet(f"{target}/{version}/{MARTS[0]}")
+    tables = [trending_mart(drops, as_of), latest_site_prices(raw), product_stats(raw, as_of), brand_rankings(raw)]
+    for mart, table in zip(MARTS[1:], tables, strict=True):
         table.write.parquet(f"{target}/{version}/{mart}")
     file_system, marker = located(spark, f"{target}/{PUBLISHED}/{version}")
     file_system.create(marker, False).close()

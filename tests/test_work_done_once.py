@@ -1,6 +1,6 @@
 """Steps that read their rows several times read them from files, not from the raw table anew."""
 
-from pricelens.plans import dashboard, drops
+from pricelens.plans import dashboard, drops, serving
 
 
 def watch(monkeypatch, module, name):
@@ -21,6 +21,12 @@ def test_stock_model_accuracy_fits_stored_pairs(spark, small, monkeypatch):
     assert seen == [False]
 
 
+def test_serving_marts_rank_the_stored_drops(spark, small, monkeypatch):
+    seen = watch(monkeypatch, serving, "trending_mart")
+    serving.refresh_serving_marts_job(spark, small)
+    assert seen == [False]
+
+
 def test_dashboard_payloads_share_stored_rows(spark, small, monkeypatch):
     seen = watch(monkeypatch, dashboard, "kpis")
     dashboard.dashboard_export_job(spark, small)
