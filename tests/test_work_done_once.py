@@ -21,6 +21,12 @@ def test_stock_model_accuracy_fits_stored_pairs(spark, small, monkeypatch):
     assert seen == [False]
 
 
+def test_out_of_stock_probability_fits_stored_pairs(spark, small, monkeypatch):
+    seen = watch(monkeypatch, drops, "fit_stock_model")
+    drops.out_of_stock_probability_job(spark, small)
+    assert seen == [False]
+
+
 def test_serving_marts_rank_the_stored_drops(spark, small, monkeypatch):
     seen = watch(monkeypatch, serving, "trending_mart")
     serving.refresh_serving_marts_job(spark, small)
