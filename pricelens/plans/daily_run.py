@@ -105,7 +105,7 @@ def daily_batch_run(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
     cells = read(spark, base_dir, "cell_versions")
     cell_run = latest_cell_rows(cells).agg(F.max("_ingestion_run_id")).first()[0]
     if cell_run is not None:
-        exported = export_cells_to_raw(cells, raw, cell_run, run_ts, f"exp-{run_id}", warn_only=warn_only)
+        exported = settle(export_cells_to_raw(cells, raw, cell_run, run_ts, f"exp-{run_id}", warn_only=warn_only), "exported-cells")
         n = exported.count()
         exported.write.mode("append").parquet(raw_v1)
         report.append(("export_cells", f"rows of {cell_run}", n))
@@ -113,15 +113,14 @@ def daily_batch_run(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
 
     flagged = warehouse_irrelevant(F.col("name"), F.col("product_url"), F.col("features"), F.col("category"),
                                    F.col("store"), F.col("source"))
-    removed_irrelevant = raw.where(flagged).count()
-    removed_unknown = raw.where(~flagged & unknown_of_run(run_id)).count()
+    removed_irrelevant, removed_unknown = raw.agg(F.count_if(flagged), F.count_if(~flagged & unknown_of_run(run_id))).first()
     raw_v2 = f"{out}/raw/v2"
     raw.where(~flagged & ~unknown_of_run(run_id)).write.mode("overwrite").parquet(raw_v2)
     report.append(("cleanup", "irrelevant rows removed", removed_irrelevant))
     report.append(("cleanup", "unknown-category rows of the run removed", removed_unknown))
     raw = spark.read.parquet(raw_v2)
 
-    stg = stg_prices(raw)
+    stg = settle(stg_prices(raw), "staged-prices")
     stg.createOrReplaceTempView("stg_prices")
     mart = mart_price_trends(int_price_daily(spark.table("stg_prices")))
     mart.write.mode("overwrite").parquet(f"{out}/mart_price_trends")

@@ -1,6 +1,6 @@
 """Steps that read their rows several times read them from files, not from the raw table anew."""
 
-from pricelens.plans import dashboard, drops, serving
+from pricelens.plans import daily_run, dashboard, drops, serving
 
 
 def watch(monkeypatch, module, name):
@@ -37,3 +37,9 @@ def test_dashboard_payloads_share_stored_rows(spark, small, monkeypatch):
     seen = watch(monkeypatch, dashboard, "kpis")
     dashboard.dashboard_export_job(spark, small)
     assert seen == [False]
+
+
+def test_daily_run_models_read_stored_staging_rows(spark, small, monkeypatch):
+    seen = watch(monkeypatch, daily_run, "latest_load_time")
+    daily_run.daily_batch_run_job(spark, small)
+    assert seen == [False]
