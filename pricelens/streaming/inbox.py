@@ -8,6 +8,7 @@ that have arrived, so redeliveries change nothing and the store is never read.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +32,7 @@ REDELIVERY_DAYS = 30
 
 
 def message_cells(messages: DataFrame) -> DataFrame:
-    """Cells of every accepted message (before first-arrival reduction)."""
+    """Every accepted message with its row key and its cells, a JSON object of texts by column."""
     m = parse_inbox(messages).where(F.col("reason").isNull())
     d = F.col("doc")
     src = resolve_source(F.col("attr_source"), field(d, "source"), field(d, "store"), field(d, "product_url"))
@@ -43,37 +44,36 @@ def message_cells(messages: DataFrame) -> DataFrame:
     m = m.withColumn("_source", src).withColumn("_category", cat).withColumn(
         "row_key", stream_row_key(F.col("_source"), F.col("_category"), identity, field(d, "scraped_at"),
                                   F.col("received_at")))
-    fields = m.select("row_key", "received_at", "_source", "_category",
-                      F.explode(F.try_variant_get(d, "$", "map<string,variant>")).alias("column_name", "v"))
-    fields = fields.select("row_key", "received_at", "column_name", variant_text(F.col("v")).alias("value")) \
-        .where(F.col("value").isNotNull() & ~F.col("column_name").isin("source", "category", "ingestion_method"))
-    meta = m.select("row_key", "received_at", F.explode(F.array(
-        F.struct(F.lit("source").alias("column_name"), F.col("_source").alias("value")),
-        F.struct(F.lit("category").alias("column_name"), F.col("_category").alias("value")),
-        F.struct(F.lit("ingestion_method").alias("column_name"), F.lit("stream").alias("value")),
-    )).alias("c")).select("row_key", "received_at", "c.column_name", "c.value")
-    return fields.unionByName(meta)
+    fields = F.transform_values(F.try_variant_get(d, "$", "map<string,variant>"), lambda _, v: variant_text(v))
+    fields = F.map_filter(fields, lambda name, v: v.isNotNull() & ~name.isin("source", "category", "ingestion_method"))
+    meta = F.create_map(F.lit("source"), F.col("_source"), F.lit("category"), F.col("_category"),
+                        F.lit("ingestion_method"), F.lit("stream"))
+    return m.select("row_key", "received_at", F.to_json(F.map_concat(fields, meta)).alias("cells"))
 
 
 def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The cells of a row key's earliest message, if the key is new; a key without messages for long is forgotten."""
+    """A row key's earliest message, if the key is new; a key without messages for long is forgotten."""
     if state.hasTimedOut:
         state.remove()
         return
-    cells = pd.concat(list(batches))
-    last = cells.received_at.max()
+    messages = [row for batch in batches for row in zip(batch["received_at"], batch["cells"])]
     if not state.exists:
-        first = cells.received_at.min()
+        first = min(at for at, _ in messages)
         state.update((first.to_pydatetime(),))
-        cells = cells[cells.received_at == first].groupby("column_name", as_index=False).value.min()
-        yield cells.assign(row_key=key[0], version_ts=first)[CELL_SCHEMA.names]
-    state.setTimeoutTimestamp(int(last.timestamp() * 1000) + 2 * REDELIVERY_DAYS * 86_400_000)
-
-
-def first_arrivals(cells: DataFrame) -> DataFrame:
-    """A stream of cells without those of redelivered messages, whose row keys have arrived before."""
-    return cells.withWatermark("received_at", f"{REDELIVERY_DAYS} days").groupBy("row_key").applyInPandasWithState(
-        _first_message, CELL_SCHEMA, "first timestamp", "append", GroupStateTimeout.EventTimeTimeout)
+        cells = {c for at, c in messages if at == first}
+        if len(cells) > 1:  # Of several at one time, each column's smallest value.
+            values = [json.loads(c) for c in cells]
+            cells = {json.dumps({n: min((v[n] for v in values if v.get(n) is not None), default=None) for v in values for n in v})}
+        yield pd.DataFrame({"row_key": [key[0]], "version_ts": [first], "cells": [*cells]})
+    state.setTimeoutTimestamp(int(max(at for at, _ in messages).timestamp() * 1000) + 2 * REDELIVERY_DAYS * 86_400_000)
+
+
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """The cells of a stream of messages, without those of redelivered ones, whose row keys have arrived before."""
+    first = messages.withWatermark("received_at", f"{REDELIVERY_DAYS} days").groupBy("row_key").applyInPandasWithState(
+        _first_message, "row_key string, version_ts timestamp, cells string", "first timestamp", "append", GroupStateTimeout.EventTimeTimeout)
+    cells = F.explode(F.from_json("cells", "map<string,string>")).alias("column_name", "value")
+    return first.select("row_key", "version_ts", cells).select(*CELL_SCHEMA.names)
 
 
 def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:

@@ -1,6 +1,11 @@
 """Steps that read their rows several times read them from files, not from the raw table anew."""
 
+from pyspark.sql import functions as F
+
 from pricelens.plans import daily_run, dashboard, drops, serving
+from pricelens.sources.files import parse_inbox
+from pricelens.sources.tables import read
+from pricelens.streaming import inbox
 
 
 def watch(monkeypatch, module, name):
@@ -43,3 +48,8 @@ def test_daily_run_models_read_stored_staging_rows(spark, small, monkeypatch):
     seen = watch(monkeypatch, daily_run, "latest_load_time")
     daily_run.daily_batch_run_job(spark, small)
     assert seen == [False]
+
+
+def test_inbox_state_takes_one_row_per_message(spark, odd):
+    messages = read(spark, odd, "inbox_messages")
+    assert inbox.message_cells(messages).count() == parse_inbox(messages).where(F.col("reason").isNull()).count()
