@@ -144,7 +144,7 @@ def popular(spark, tmp_path_factory):
 
 def stored_rows(spark):
     """Rows of every parquet file below the checkpoint folder."""
-    return sum(pq.read_metadata(f).num_rows for f in Path(checkpoint_dir(spark)).rglob("*.parquet"))
+    return sum(pq.read_metadata(f).num_rows for f in Path(checkpoint_dir(spark)).rglob("*.parquet") if f.stat().st_size)
 
 
 @pytest.mark.parametrize("job", [E.fanout_counters_job, E.alert_cooldown_batch_job, E.email_queue_job])
