Inbox stream finds new row keys with joins instead of Python state

Symptom: inbox_stream_ingest spent most of its CPU in Python workers, in one pandas call for each row key.
Evidence: On 60,000 messages, one stage took 136 of about 146 task seconds; CPU seconds per input GB were 13,199 in Python, 1,047 in the JVM and 44 in GC.
Fix: Each micro-batch picks the earliest message of a row key with a window and leaves out the keys stored by earlier batches; cells and keys are published together, so a batch that runs again adds nothing. An output folder of the former layout is filled anew from the inbox.
Effect: at 1 GB of input CPU 1943 -> 462 s, shuffle 0.12 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.24 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 34 -> 187 MB; at 6 GB of input CPU 8972 -> 1070 s, shuffle 0.70 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.49 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 34 -> 612 MB; with hot keys, at 1 GB of input CPU 1889 -> 386 s, shuffle 0.12 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.24 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 34 -> 187 MB.

@@ -2,37 +2,38 @@
 
 Each message body is one scrape record.  Rejected messages go to a
 quarantine folder with the reason.  Every accepted record becomes cells
-(row_key, column_name, version_ts, value).  The stream's state knows the keys
-that have arrived, so redeliveries change nothing and the store is never read.
+(row_key, column_name, version_ts, value).  The keys that have arrived are
+stored and published together with the cells, so redeliveries and a
+micro-batch that runs again change nothing and the cells are never read.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricelens.functions.ingest_keys import resolve_category, resolve_source, stream_row_key
-from pricelens.session import new_work_dir, ship_package, use_utc
+from pricelens.session import new_work_dir, use_utc
 from pricelens.sources.files import field, parse_inbox, variant_text
-from pricelens.sources.tables import exists
+from pricelens.sources.table_sets import TableSet
 from pricelens.streaming.common import run_to_completion, stream_table
 
 CELL_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType()), T.StructField("column_name", T.StringType()),
     T.StructField("version_ts", T.TimestampType()), T.StructField("value", T.StringType()),
 ])
-# A message can be delivered again within so many days of the last time; then its key is forgotten, so the state stays bounded.
+CELLS, ARRIVED = "cells", "arrived"
+# A message can be delivered again within so many days of the last time, and can come as many days late.
 REDELIVERY_DAYS = 30
+# Keys without messages for longer than these calendar months are forgotten, so the keys to look through stay bounded.
+REMEMBERED_MONTHS = 4
 
 
 def message_cells(messages: DataFrame) -> DataFrame:
-    """Every accepted message with its row key and its cells, a JSON object of texts by column."""
+    """Every accepted message with its row key and its cells, a map of texts by column."""
     m = parse_inbox(messages).where(F.col("reason").isNull())
     d = F.col("doc")
     src = resolve_source(F.col("attr_source"), field(d, "source"), field(d, "store"), field(d, "product_url"))
@@ -48,52 +49,56 @@ def message_cells(messages: DataFrame) -> DataFrame:
     fields = F.map_filter(fields, lambda name, v: v.isNotNull() & ~name.isin("source", "category", "ingestion_method"))
     meta = F.create_map(F.lit("source"), F.col("_source"), F.lit("category"), F.col("_category"),
                         F.lit("ingestion_method"), F.lit("stream"))
-    return m.select("row_key", "received_at", F.to_json(F.map_concat(fields, meta)).alias("cells"))
-
-
-def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A row key's earliest message, if the key is new; a key without messages for long is forgotten."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    messages = [row for batch in batches for row in zip(batch["received_at"], batch["cells"])]
-    if not state.exists:
-        first = min(at for at, _ in messages)
-        state.update((first.to_pydatetime(),))
-        cells = {c for at, c in messages if at == first}
-        if len(cells) > 1:  # Of several at one time, each column's smallest value.
-            values = [json.loads(c) for c in cells]
-            cells = {json.dumps({n: min((v[n] for v in values if v.get(n) is not None), default=None) for v in values for n in v})}
-        yield pd.DataFrame({"row_key": [key[0]], "version_ts": [first], "cells": [*cells]})
-    state.setTimeoutTimestamp(int(max(at for at, _ in messages).timestamp() * 1000) + 2 * REDELIVERY_DAYS * 86_400_000)
-
-
-def first_arrivals(messages: DataFrame) -> DataFrame:
-    """The cells of a stream of messages, without those of redelivered ones, whose row keys have arrived before."""
-    first = messages.withWatermark("received_at", f"{REDELIVERY_DAYS} days").groupBy("row_key").applyInPandasWithState(
-        _first_message, "row_key string, version_ts timestamp, cells string", "first timestamp", "append", GroupStateTimeout.EventTimeTimeout)
-    cells = F.explode(F.from_json("cells", "map<string,string>")).alias("column_name", "value")
-    return first.select("row_key", "version_ts", cells).select(*CELL_SCHEMA.names)
+    return m.select("row_key", "received_at", F.map_concat(fields, meta).alias("cells"))
+
+
+def first_arrivals(messages: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
+    """The cells of each row key's earliest message, without keys that have ``arrived`` before.
+
+    Of several messages at one time, each column's smallest value counts.
+    """
+    in_order = Window.partitionBy("row_key").orderBy("received_at")
+    first = messages.withColumn("_place", F.rank().over(in_order)).where("_place = 1")
+    if arrived is not None:
+        first = first.join(arrived, "row_key", "left_anti")
+    cells = first.select("row_key", F.col("received_at").alias("version_ts"), F.explode("cells").alias("column_name", "value"))
+    return cells.groupBy("row_key", "column_name", "version_ts").agg(F.min("value").alias("value")).select(*CELL_SCHEMA.names)
+
+
+def add_messages(store: TableSet, messages: DataFrame) -> None:
+    """Add the cells of new row keys to the store, and remember the keys of all ``messages`` by month."""
+    arrived = None
+    months = sorted(store.tables[ARRIVED]["folders"])[-REMEMBERED_MONTHS:] if ARRIVED in store.tables else []
+    if months:
+        arrived = store.read(ARRIVED, months)
+        newest = store.read(ARRIVED, months[-1:]).agg(F.max("received_at")).first()[0]
+        messages = messages.where(F.col("received_at") > F.lit(newest - timedelta(days=REDELIVERY_DAYS)))
+    store.append(CELLS, first_arrivals(messages, arrived))
+    month = F.date_format("received_at", "yyyy-MM").alias("month")
+    store.append(ARRIVED, messages.select("row_key", "received_at", month), "month", count=0)
+    store.publish()
 
 
 def run_inbox_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Bring the cell store and the rejects in ``out_dir`` up to date with the inbox; a restart goes on where it stopped."""
     use_utc(spark)
-    ship_package(spark)
     paths = {k: f"{out_dir}/{k}" for k in ("cells", "rejected")}
     messages = stream_table(spark, base_dir, "inbox_messages")
     rejected = parse_inbox(messages).where(F.col("reason").isNotNull()).select("message_id", "received_at", "reason")
-    for name, rows in (("cells", first_arrivals(message_cells(messages))), ("rejected", rejected)):
-        query = (rows.writeStream.format("parquet").option("path", paths[name]).option("checkpointLocation", f"{out_dir}/_ckpt_{name}")
-                 .trigger(availableNow=True).queryName(f"inbox_{name}").start())
-        run_to_completion(query)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        add_messages(TableSet(spark, paths["cells"]), message_cells(batch))
+
+    for name, writer in (("cell_store", messages.writeStream.foreachBatch(add_batch)),
+                         ("rejected", rejected.writeStream.format("parquet").option("path", paths["rejected"]))):
+        run_to_completion(writer.option("checkpointLocation", f"{out_dir}/_ckpt_{name}")
+                          .trigger(availableNow=True).queryName(f"inbox_{name}").start())
     return paths
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        return spark.createDataFrame([], CELL_SCHEMA)
-    return spark.read.schema(CELL_SCHEMA).parquet(path).select("row_key", "column_name", "version_ts", "value")
+    store = TableSet(spark, path)
+    return store.read(CELLS) if CELLS in store.tables else spark.createDataFrame([], CELL_SCHEMA)
 
 
 def inbox_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Event pipeline: stream results equal batch results; cooldown equals a sequential walk."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.plans import events as E
 from pricelens.session import checkpoint_dir, new_work_dir
+from pricelens.sources.table_sets import TableSet
 from pricelens.sources.tables import read
 from pricelens.streaming import alerts, feeds, inbox, trending
 
@@ -116,6 +117,39 @@ def test_messages_sent_again_later_change_nothing(spark, odd, tmp_path):
     assert set(first) < set(both) and len({r[:2] for r in both}) == len(both)
 
 
+def inbox_messages(spark, *messages):
+    """Made-up messages of (day received, record); each record's scrape time is the same, so its URL makes the row key."""
+    data = [(i, datetime(2026, 1, 1) + timedelta(days=day), None, None, json.dumps({"scraped_at": "2026-01-01T00:00:00", **record}))
+            for i, (day, record) in enumerate(messages)]
+    return inbox.message_cells(spark.createDataFrame(
+        data, "message_id long, received_at timestamp, attr_source string, attr_category string, body string"))
+
+
+def test_first_arrivals_take_the_earliest_message_without_python_workers(spark):
+    got = inbox.first_arrivals(inbox_messages(
+        spark, (2, {"product_url": "u", "name": "late", "stars": "5"}), (1, {"product_url": "u", "name": "b", "sizes": "M"}),
+        (1, {"product_url": "u", "name": "a", "features": None}), (1, {"product_url": "u", "name": "a", "features": None})))
+    assert {r.column_name: r.value for r in got.collect()} == {
+        "product_url": "u", "name": "a", "sizes": "M", "scraped_at": "2026-01-01T00:00:00",
+        "source": "unknown", "category": "unknown", "ingestion_method": "stream"}
+    assert {r.version_ts.day for r in got.collect()} == {2} and got.count() == 7
+    assert "Pandas" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_arrived_keys_are_known_as_long_as_they_keep_coming(spark):
+    folder = new_work_dir(spark, "inbox-test")
+
+    def names_after(*messages):
+        inbox.add_messages(TableSet(spark, folder), inbox_messages(spark, *messages))
+        return sorted(r.value for r in inbox.read_cells(spark, folder).where("column_name = 'name'").collect())
+
+    assert names_after() == []
+    for day in range(0, 151, 30):
+        assert names_after((day, {"product_url": "u", "name": f"sent on day {day}"})) == ["sent on day 0"]
+    # Messages older than the redelivery time come too late.
+    assert names_after((119, {"product_url": "v", "name": "too late"}), (125, {"product_url": "w", "name": "in time"})) == ["in time", "sent on day 0"]
+
+
 def popular_product(spark, folder, events=600, watchers=2500):
     """Made-up tables in which one product has many events and many watchers, more than one part holds."""
     spark.range(events).selectExpr(
