@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,34 @@ def test_trailing_min(spark):
         assert got[r.rk] == same.v.min(), r
 
 
+@pytest.fixture(params=[1, 4, 50])
+def busy_keys(spark, request):
+    """Look-backs with one, some or all of the keys dealt out by bucket."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(request.param))
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_trailing_min_of_busy_and_other_keys(spark, busy_keys):
+    data = [(k, rk, t, v) for k, _, rk, v, t in series_rows()]
+    # Rows that come twice, without a time or without a value.
+    data += data[:20] + [("hot", "n1", None, 0.5), (None, "n2", None, 0.5), ("hot", "n3", T0 + timedelta(days=40), None)]
+    df = spark.createDataFrame(data, "k string, rk string, t timestamp, v double")
+    got = trailing_min(df, "k", "t", "v", 30, "f", earlier_only=True, asked=F.col("rk") != "r0001").collect()
+    expected = []
+    for k, rk, t, v in data:
+        low = [w for key, _, u, w in data if key == k and t and u and w is not None and t - timedelta(days=30) <= u < t]
+        if rk != "r0001":
+            expected.append((k, rk, t, v, min(low, default=None)))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_trailing_min_joins_no_series_with_itself(spark):
+    df = spark.createDataFrame([(k, rk, v, t) for k, _, rk, v, t in series_rows()], "k string, rk string, v double, t timestamp")
+    assert "SortMergeJoin" not in trailing_min(df, "k", "t", "v", 30, "f")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_per_prefers_greatest_order_and_ignores_null_order(spark):
     df = spark.createDataFrame([("a", None, 1), ("a", "2026-01-02", 2), ("a", "2026-01-01", 3), ("b", None, 4)],
                                "k string, ts string, v int")
