@@ -82,9 +82,23 @@ def test_trailing_min_of_busy_and_other_keys(spark, busy_keys):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
-def test_trailing_min_joins_no_series_with_itself(spark):
-    df = spark.createDataFrame([(k, rk, v, t) for k, _, rk, v, t in series_rows()], "k string, rk string, v double, t timestamp")
-    assert "SortMergeJoin" not in trailing_min(df, "k", "t", "v", 30, "f")._jdf.queryExecution().executedPlan().toString()
+def test_previous_in_series_of_busy_and_other_keys(spark, busy_keys):
+    data = [(k, ts, rk, v) for k, ts, rk, v, _ in series_rows()]
+    data += [("hot", None, "n1", 30.0), (None, None, "n2", 30.0), ("hot", "2026-03-05", "n3", None)]
+    df = spark.createDataFrame(data, "k string, ts string, rk string, v double")
+    got = previous_in_series(df, "k", ["ts", "rk"], ["v", "rk"], F.substring("ts", 1, 13), running_min_of="v", running_min_out="low").collect()
+    last, low, expected = {}, {}, []
+    for k, ts, rk, v in sorted(data, key=lambda r: (r[1] or "", r[2])):
+        low[k] = min((x for x in (low.get(k), v) if x is not None), default=None)
+        expected.append((k, ts, rk, v, *last.get(k, (None, None)), low[k]))
+        last[k] = (v, rk)
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_look_backs_join_no_series_with_itself(spark):
+    df = spark.createDataFrame([(k, ts, rk, v, t) for k, ts, rk, v, t in series_rows()], "k string, ts string, rk string, v double, t timestamp")
+    for found in (trailing_min(df, "k", "t", "v", 30, "f"), previous_in_series(df, "k", ["ts", "rk"], ["v"], F.substring("ts", 1, 13))):
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_latest_per_prefers_greatest_order_and_ignores_null_order(spark):
